@@ -18,10 +18,22 @@ from cartwise.operators import catalog as cat_ops
 from cartwise.operators import features, health, vectors
 from cartwise.operators.log import SplitLog, distinct_log
 from cartwise.operators.recommend import train_purchases, train_session_shares
+from cartwise.session import work_root
 
 REFERENCE_AS_OF = "2025-05-01"
 
 
+def stable(df: DataFrame) -> DataFrame:
+    """Materialise an artifact in the shared checkpoint folder.
+
+    Later jobs join these artifacts many times; reading them back from a
+    reliable checkpoint keeps every downstream plan short, avoids
+    recomputing them per use, and survives the loss of an executor.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class Model:
     def __init__(self, interactions: DataFrame, products: DataFrame,
                  synonyms: DataFrame | None = None, rules: DataFrame | None = None,
@@ -50,86 +62,86 @@ class Model:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return cat_ops.build_catalog(self.interactions, self.products)
+        return stable(cat_ops.build_catalog(self.interactions, self.products))
 
     @cached_property
     def urgency(self) -> DataFrame:
-        return cat_ops.expiry_urgency(self.catalog, self.as_of)
+        return stable(cat_ops.expiry_urgency(self.catalog, self.as_of))
 
     @cached_property
     def hour_affinity(self) -> DataFrame:
-        return features.hour_affinity(self.train)
+        return stable(features.hour_affinity(self.train))
 
     @cached_property
     def season_affinity(self) -> DataFrame:
-        return features.season_affinity(self.train)
+        return stable(features.season_affinity(self.train))
 
     @cached_property
     def train_defaults(self) -> DataFrame:
-        return features.default_context(self.train)
+        return stable(features.default_context(self.train))
 
     @cached_property
     def test_defaults(self) -> DataFrame:
-        return features.default_context(self.test)
+        return stable(features.default_context(self.test))
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return features.user_health_profiles(self.train)
+        return stable(features.user_health_profiles(self.train))
 
     @cached_property
     def purchases(self) -> DataFrame:
-        return train_purchases(self.train)
+        return stable(train_purchases(self.train))
 
     @cached_property
     def session_shares(self) -> DataFrame:
-        return train_session_shares(self.train)
+        return stable(train_session_shares(self.train))
 
     @cached_property
     def train_products(self) -> DataFrame:
-        return self.train.select("product_id").distinct()
+        return stable(self.train.select("product_id").distinct())
 
     @cached_property
     def content_vocab(self) -> DataFrame:
-        return vectors.content_vocabulary(self.catalog)
+        return stable(vectors.content_vocabulary(self.catalog))
 
     @cached_property
     def content_vectors(self) -> DataFrame:
-        return vectors.content_vectors(self.catalog, self.content_vocab)
+        return stable(vectors.content_vectors(self.catalog, self.content_vocab))
 
     @cached_property
     def dense_vectors(self) -> DataFrame:
-        return vectors.dense_vectors(self.content_vectors, self.content_vocab)
+        return stable(vectors.dense_vectors(self.content_vectors, self.content_vocab))
 
     @cached_property
     def centroids(self) -> DataFrame:
         long = vectors.user_centroids(self.purchases, self.content_vectors)
         dense = vectors.dense_vectors(long, self.content_vocab, key="user_id")
-        return dense.withColumnRenamed("vec", "cvec")
+        return stable(dense.withColumnRenamed("vec", "cvec"))
 
     @cached_property
     def normalized(self) -> DataFrame:
-        return health.normalize_product_text(self.catalog, self.synonyms)
+        return stable(health.normalize_product_text(self.catalog, self.synonyms))
 
     @cached_property
     def health_vocab(self) -> DataFrame:
-        return health.health_vocabulary(self.normalized)
+        return stable(health.health_vocabulary(self.normalized))
 
     @cached_property
     def product_health_vectors(self) -> DataFrame:
-        return health.product_health_vectors(self.normalized, self.health_vocab)
+        return stable(health.product_health_vectors(self.normalized, self.health_vocab))
 
     @cached_property
     def profile_vectors(self) -> DataFrame:
-        return health.profile_vectors(self.rules, self.health_vocab)
+        return stable(health.profile_vectors(self.rules, self.health_vocab))
 
     @cached_property
     def forbidden(self) -> DataFrame:
-        return health.forbidden_products(self.normalized, self.product_health_vectors,
-                                         self.rules, self.profile_vectors)
+        return stable(health.forbidden_products(self.normalized, self.product_health_vectors,
+                                         self.rules, self.profile_vectors))
 
     @cached_property
     def item_similarity(self) -> DataFrame:
-        return vectors.item_similarity(self.content_vectors, self.train_products)
+        return stable(vectors.item_similarity(self.content_vectors, self.train_products))
 
     def context_grid(self) -> DataFrame:
         return features.context_score_grid(self.catalog, self.urgency, self.hour_affinity,

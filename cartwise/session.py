@@ -18,7 +18,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "cartwise",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the library relies on.
 
     UTC session time zone, adaptive execution with skew-join splitting and
@@ -34,6 +35,8 @@ def build_session(master: str = "local[*]", app_name: str = "cartwise",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.driver.memory", driver_memory)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -76,3 +79,20 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return f"{work_root(spark)}/{job}/{digest}"
+
+
+def stream_source(spark: SparkSession, path: str):
+    """A file-stream reader over ``path``.
+
+    A folder is watched as it is; a single file is watched through its parent
+    folder with a glob filter on its name, so new files dropped next to it
+    under the same name pattern are picked up too.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader, path
+    return reader.option("pathGlobFilter", hpath.getName()), hpath.getParent().toString()

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.session import stream_source
+
 from cartwise.sources.posts import OUTPUT_COLUMNS, accepted_interactions, rejected_posts, validate_posts
 
 
@@ -29,9 +31,8 @@ def run_ingest_stream(spark: SparkSession, posts_path: str, id_base: int, out_di
     ``out_dir`` receives ``log/``, ``quarantine/`` and ``checkpoint/``.
     Calling it again resumes from the checkpoint.
     """
-    schema = spark.read.parquet(posts_path).schema
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(posts_path))
+    reader, source = stream_source(spark, posts_path)
+    stream = reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         validated = validate_posts(batch).persist()
