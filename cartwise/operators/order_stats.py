@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 4096
+DEFAULT_BUCKETS = 65536
 
 
 def kth_smallest_long(df: DataFrame, col: str, k: int, lo: int, hi: int,

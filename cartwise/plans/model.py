@@ -1,37 +1,45 @@
-"""The fitted recommender as a bundle of lazy DataFrames.
+"""The fitted recommender as a bundle of artifact tables.
 
 ``Model`` computes the exact train/test cut once (a few bounded aggregate
 passes) and exposes every fitted artifact -- catalog, urgency, context
 affinities, default contexts, user profiles, content and health vectors,
-forbidden products -- as DataFrames that later jobs join.  Nothing is
-materialised until a job runs; :mod:`cartwise.sources.model_store` saves
-and reloads the bundle as Parquet tables.
+forbidden products -- as DataFrames that later jobs join.  Each artifact is
+computed on first use, written once as a Parquet table under the shared
+work folder and read back from there.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartwise.operators import catalog as cat_ops
 from cartwise.operators import features, health, vectors
-from cartwise.operators.log import SplitLog, distinct_log
+from cartwise.operators.log import SplitLog, distinct_log, timed_log, with_split
 from cartwise.operators.recommend import train_purchases, train_session_shares
 from cartwise.session import work_root
 
 REFERENCE_AS_OF = "2025-05-01"
 
+# Log columns the fitted artifacts read (long texts stay in the catalog).
+MODEL_COLUMNS = ("id", "user_id", "timestamp", "health_profile", "product_id", "category", "season",
+                 "action", "dlc_days", "hour")
 
-def stable(df: DataFrame) -> DataFrame:
-    """Materialise an artifact in the shared checkpoint folder.
 
-    Later jobs join these artifacts many times; reading them back from a
-    reliable checkpoint keeps every downstream plan short, avoids
-    recomputing them per use, and survives the loss of an executor.
+def write_artifact(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a fitted artifact as a Parquet table and read it back.
+
+    Artifacts are joined many times by later jobs.  Writing each once to
+    the shared work folder cuts its lineage (a lost executor only re-reads
+    files), gives the optimizer exact sizes for its broadcast decisions,
+    and keeps every downstream plan short.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{folder}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 class Model:
@@ -43,18 +51,31 @@ class Model:
         self.synonyms = synonyms
         self.rules = rules
         self.as_of = as_of
+        self._folder = f"{work_root(interactions.sparkSession)}/artifacts/{uuid.uuid4().hex}"
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        return write_artifact(df, self._folder, name)
 
     @cached_property
     def split(self) -> SplitLog:
         return SplitLog(self.interactions)
 
+    @cached_property
+    def labelled(self) -> DataFrame:
+        """The timed log's model columns with their split, written once and
+        partitioned by split so train-only readers scan train files only."""
+        rows = with_split(timed_log(self.interactions.select(*MODEL_COLUMNS)), self.split.bounds)
+        path = f"{self._folder}/labelled"
+        rows.write.mode("overwrite").partitionBy("split").parquet(path)
+        return self.interactions.sparkSession.read.parquet(path)
+
     @property
     def train(self) -> DataFrame:
-        return self.split.train
+        return self.labelled.where(F.col("split") == "train")
 
     @property
     def test(self) -> DataFrame:
-        return self.split.test
+        return self.labelled.where(F.col("split") == "test")
 
     @property
     def distinct(self) -> DataFrame:
@@ -62,86 +83,86 @@ class Model:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return stable(cat_ops.build_catalog(self.interactions, self.products))
+        return self._keep("catalog", cat_ops.build_catalog(self.interactions, self.products))
 
     @cached_property
     def urgency(self) -> DataFrame:
-        return stable(cat_ops.expiry_urgency(self.catalog, self.as_of))
+        return self._keep("urgency", cat_ops.expiry_urgency(self.catalog, self.as_of))
 
     @cached_property
     def hour_affinity(self) -> DataFrame:
-        return stable(features.hour_affinity(self.train))
+        return self._keep("hour_affinity", features.hour_affinity(self.train))
 
     @cached_property
     def season_affinity(self) -> DataFrame:
-        return stable(features.season_affinity(self.train))
+        return self._keep("season_affinity", features.season_affinity(self.train))
 
     @cached_property
     def train_defaults(self) -> DataFrame:
-        return stable(features.default_context(self.train))
+        return self._keep("train_defaults", features.default_context(self.train))
 
     @cached_property
     def test_defaults(self) -> DataFrame:
-        return stable(features.default_context(self.test))
+        return self._keep("test_defaults", features.default_context(self.test))
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return stable(features.user_health_profiles(self.train))
+        return self._keep("profiles", features.user_health_profiles(self.train))
 
     @cached_property
     def purchases(self) -> DataFrame:
-        return stable(train_purchases(self.train))
+        return self._keep("purchases", train_purchases(self.train))
 
     @cached_property
     def session_shares(self) -> DataFrame:
-        return stable(train_session_shares(self.train))
+        return self._keep("session_shares", train_session_shares(self.train))
 
     @cached_property
     def train_products(self) -> DataFrame:
-        return stable(self.train.select("product_id").distinct())
+        return self._keep("train_products", self.train.select("product_id").distinct())
 
     @cached_property
     def content_vocab(self) -> DataFrame:
-        return stable(vectors.content_vocabulary(self.catalog))
+        return self._keep("content_vocab", vectors.content_vocabulary(self.catalog))
 
     @cached_property
     def content_vectors(self) -> DataFrame:
-        return stable(vectors.content_vectors(self.catalog, self.content_vocab))
+        return self._keep("content_vectors", vectors.content_vectors(self.catalog, self.content_vocab))
 
     @cached_property
     def dense_vectors(self) -> DataFrame:
-        return stable(vectors.dense_vectors(self.content_vectors, self.content_vocab))
+        return self._keep("dense_vectors", vectors.dense_vectors(self.content_vectors, self.content_vocab))
 
     @cached_property
     def centroids(self) -> DataFrame:
         long = vectors.user_centroids(self.purchases, self.content_vectors)
         dense = vectors.dense_vectors(long, self.content_vocab, key="user_id")
-        return stable(dense.withColumnRenamed("vec", "cvec"))
+        return self._keep("centroids", dense.withColumnRenamed("vec", "cvec"))
 
     @cached_property
     def normalized(self) -> DataFrame:
-        return stable(health.normalize_product_text(self.catalog, self.synonyms))
+        return self._keep("normalized", health.normalize_product_text(self.catalog, self.synonyms))
 
     @cached_property
     def health_vocab(self) -> DataFrame:
-        return stable(health.health_vocabulary(self.normalized))
+        return self._keep("health_vocab", health.health_vocabulary(self.normalized))
 
     @cached_property
     def product_health_vectors(self) -> DataFrame:
-        return stable(health.product_health_vectors(self.normalized, self.health_vocab))
+        return self._keep("product_health_vectors", health.product_health_vectors(self.normalized, self.health_vocab))
 
     @cached_property
     def profile_vectors(self) -> DataFrame:
-        return stable(health.profile_vectors(self.rules, self.health_vocab))
+        return self._keep("profile_vectors", health.profile_vectors(self.rules, self.health_vocab))
 
     @cached_property
     def forbidden(self) -> DataFrame:
-        return stable(health.forbidden_products(self.normalized, self.product_health_vectors,
+        return self._keep("forbidden", health.forbidden_products(self.normalized, self.product_health_vectors,
                                          self.rules, self.profile_vectors))
 
     @cached_property
     def item_similarity(self) -> DataFrame:
-        return stable(vectors.item_similarity(self.content_vectors, self.train_products))
+        return self._keep("item_similarity", vectors.item_similarity(self.content_vectors, self.train_products))
 
     def context_grid(self) -> DataFrame:
         return features.context_score_grid(self.catalog, self.urgency, self.hour_affinity,
