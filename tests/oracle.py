@@ -8,6 +8,24 @@ from importlib import resources
 import duckdb
 import pandas as pd
 
+# Result key of every job that has reference SQL; an empty key means one row.
+KEYS = {
+    "timed_interaction_log": ["id"], "temporal_split": ["id"], "lookup_user_interactions": ["id"],
+    "clean_product_prices": ["id"], "build_catalog": ["product_id"], "expiry_urgency": ["product_id"],
+    "product_popularity": ["product_id"], "user_health_profiles": ["user_id"],
+    "category_encoding": ["category"], "default_context": [], "hour_affinity": ["hour", "category"],
+    "season_affinity": ["season", "category"], "purchase_history": ["user_id", "product_id"],
+    "action_funnel": ["action"], "category_counts": ["source", "category"],
+    "top_products_by_count": ["rank"], "price_summary": [], "price_outliers": ["rank"],
+    "user_activity_summary": [], "user_item_matrix": ["user_id", "product_id"], "matrix_sparsity": [],
+    "ground_truth": ["user_id", "product_id"], "request_user_types": ["request_id"],
+    "recent_session_scores": ["request_id", "product_id"], "request_reasons": ["request_id"],
+    "freshness_buckets": ["bucket"], "activity_by_time": ["dimension", "value"],
+    "activity_crosstabs": ["tab", "row_value", "col_value"], "pareto_concentration": [],
+    "top_products_by_score": ["rank", "short_name"], "health_profile_distribution": ["kind", "rank"],
+    "ingredient_stats": [],
+}
+
 TABLES = ("interactions", "products", "shoppers", "requests", "carts", "interaction_posts",
           "diet_rules", "term_synonyms")
 
