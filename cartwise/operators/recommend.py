@@ -1,5 +1,9 @@
 """Recommendation for a table of requests.
 
+``cands`` arguments are :func:`candidates_by_date` tables: the catalog
+products eligible (stock and expiry) on each request date, with their
+urgency.
+
 Each request row carries a user (null for guests), a list length, an
 optional hour, season, forced user type and health profile override, and
 its own ``as_of`` time.  Requests are typed (1 guest, 2 browser without
@@ -49,14 +53,14 @@ def train_purchases(train: DataFrame) -> DataFrame:
     return train.where(F.col("action") == PURCHASE).select("user_id", "product_id").distinct()
 
 
-def request_user_types(requests: DataFrame, train: DataFrame, profiles: DataFrame) -> DataFrame:
+def request_user_types(requests: DataFrame, purchases: DataFrame, profiles: DataFrame) -> DataFrame:
     """Valid requests with ``user_type``, effective primary ``profile`` and ``n_items``.
 
     Type: the forced type, else 1 for a null user, 3 for a user with a train
-    purchase, else 2.  Profile: the request override, else the user's first
+    purchase (``purchases``: distinct train (user, product) purchases), else 2.  Profile: the request override, else the user's first
     train profile; null or 'None' means 'Standard'.
     """
-    buyers = train_purchases(train).select("user_id").distinct().withColumn("_buyer", F.lit(True))
+    buyers = purchases.select("user_id").distinct().withColumn("_buyer", F.lit(True))
     prof = profiles.select("user_id", "raw_profile")
     r = valid_requests(requests).join(buyers, "user_id", "left").join(prof, "user_id", "left")
     utype = F.coalesce(F.col("force_user_type"),
@@ -108,7 +112,7 @@ def eligible_candidates(typed: DataFrame, catalog: DataFrame, purchases: DataFra
         "request_id", "product_id")
 
 
-def guest_recommendations(typed_ctx: DataFrame, catalog: DataFrame, hour_aff: DataFrame,
+def guest_recommendations(typed_ctx: DataFrame, cands: DataFrame, hour_aff: DataFrame,
                           season_aff: DataFrame) -> DataFrame:
     """Lists for type-1 requests by context alone, computed once per context.
 
@@ -118,7 +122,6 @@ def guest_recommendations(typed_ctx: DataFrame, catalog: DataFrame, hour_aff: Da
     once per date, before contexts are scored.
     """
     guests = typed_ctx.where(F.col("user_type") == 1)
-    cands = candidates_by_date(catalog, request_dates(guests))
     contexts = guests.select("ctx_hour", "ctx_season", "as_of_date").distinct()
     rows = (contexts.join(cands, "as_of_date")
             .withColumn("n_items", F.lit(MAX_ITEMS)))
@@ -130,10 +133,9 @@ def guest_recommendations(typed_ctx: DataFrame, catalog: DataFrame, hour_aff: Da
     return out.where(F.col("rank") <= F.col("n_items")).select(*LIST_COLUMNS)
 
 
-def _scored_pairs(typed_ctx: DataFrame, catalog: DataFrame, hour_aff: DataFrame,
+def _scored_pairs(typed_ctx: DataFrame, cands: DataFrame, hour_aff: DataFrame,
                   season_aff: DataFrame, user_type: int) -> DataFrame:
     reqs = typed_ctx.where(F.col("user_type") == user_type)
-    cands = candidates_by_date(catalog, request_dates(reqs))
     rows = reqs.select("request_id", "user_id", "profile", "n_items", "ctx_hour", "ctx_season",
                        "as_of_date").join(cands, "as_of_date")
     return lookup_context(rows, hour_aff, season_aff, "ctx_hour", "ctx_season").withColumn(
@@ -150,7 +152,7 @@ def train_session_shares(train: DataFrame) -> DataFrame:
             .select("user_id", "product_id", (F.col("ps") / F.col("ts")).alias("session")))
 
 
-def session_recommendations(typed_ctx: DataFrame, catalog: DataFrame, hour_aff: DataFrame,
+def session_recommendations(typed_ctx: DataFrame, cands: DataFrame, hour_aff: DataFrame,
                             season_aff: DataFrame, forbidden: DataFrame,
                             shares: DataFrame) -> DataFrame:
     """Lists for type-2 requests: ``0.4 * session + 0.6 * context`` after the
@@ -159,7 +161,7 @@ def session_recommendations(typed_ctx: DataFrame, catalog: DataFrame, hour_aff:
     ``shares(user_id | request_id, product_id, session)`` holds the session
     share per user (training history) or per request (live session).
     """
-    rows = _scored_pairs(typed_ctx, catalog, hour_aff, season_aff, 2)
+    rows = _scored_pairs(typed_ctx, cands, hour_aff, season_aff, 2)
     banned = forbidden.select("profile", "product_id")
     rows = rows.join(banned, ["profile", "product_id"], "left_anti")
     key = "request_id" if "request_id" in shares.columns else "user_id"
@@ -169,7 +171,7 @@ def session_recommendations(typed_ctx: DataFrame, catalog: DataFrame, hour_aff:
     return diversify(rows.withColumn("score_final", score), ["request_id"]).select(*LIST_COLUMNS)
 
 
-def hybrid_recommendations(typed_ctx: DataFrame, catalog: DataFrame, hour_aff: DataFrame,
+def hybrid_recommendations(typed_ctx: DataFrame, cands: DataFrame, hour_aff: DataFrame,
                            season_aff: DataFrame, forbidden: DataFrame, purchases: DataFrame,
                            product_vecs: DataFrame, centroids: DataFrame) -> DataFrame:
     """Lists for type-3 requests: ``0.4 * content + 0.6 * context``, without
@@ -179,7 +181,7 @@ def hybrid_recommendations(typed_ctx: DataFrame, catalog: DataFrame, hour_aff: D
     dense arrays over the capped vocabulary, so the content score is an
     array dot product on the candidate row.
     """
-    rows = _scored_pairs(typed_ctx, catalog, hour_aff, season_aff, 3)
+    rows = _scored_pairs(typed_ctx, cands, hour_aff, season_aff, 3)
     banned = forbidden.where(F.col("by_keyword")).select("profile", "product_id")
     rows = (rows.join(purchases.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
             .join(banned, ["profile", "product_id"], "left_anti")

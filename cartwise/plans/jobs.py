@@ -16,7 +16,7 @@ from cartwise.operators.log import LOG_COLUMNS, distinct_log, timed_log
 from cartwise.plans import offline
 from cartwise.plans import serving as serve_plan
 from cartwise.plans.model import Model
-from cartwise.plans.recommending import recommend_lists_for
+from cartwise.plans.recommending import recommend_lists_for, request_context
 from cartwise.session import job_folder
 from cartwise.sources import csv_io, posts, stores
 from cartwise.sources.tables import Tables
@@ -148,7 +148,7 @@ def content_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def _typed(spark: SparkSession, folder: str, m: Model) -> DataFrame:
     t = Tables(spark, folder)
-    return recommend.request_user_types(t.requests, m.train, m.profiles)
+    return recommend.request_user_types(t.requests, m.purchases, m.profiles)
 
 
 def request_user_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,28 +161,24 @@ def eligible_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.eligible_candidates(_typed(spark, folder, m), m.catalog, m.purchases)
 
 
-def _typed_ctx(spark: SparkSession, folder: str, m: Model) -> DataFrame:
-    return recommend.with_context(_typed(spark, folder, m), m.train_defaults)
-
-
 def guest_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     m = model_of(spark, folder)
-    return recommend.guest_recommendations(_typed_ctx(spark, folder, m), m.catalog,
-                                           m.hour_affinity, m.season_affinity)
+    ctx, cands = request_context(Tables(spark, folder).requests, m)
+    return recommend.guest_recommendations(ctx, cands, m.hour_affinity, m.season_affinity)
 
 
 def session_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     m = model_of(spark, folder, with_rules=True)
-    return recommend.session_recommendations(_typed_ctx(spark, folder, m), m.catalog,
-                                             m.hour_affinity, m.season_affinity, m.forbidden,
-                                             m.session_shares)
+    ctx, cands = request_context(Tables(spark, folder).requests, m)
+    return recommend.session_recommendations(ctx, cands, m.hour_affinity, m.season_affinity,
+                                             m.forbidden, m.session_shares)
 
 
 def hybrid_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     m = model_of(spark, folder, with_rules=True)
-    return recommend.hybrid_recommendations(_typed_ctx(spark, folder, m), m.catalog,
-                                            m.hour_affinity, m.season_affinity, m.forbidden,
-                                            m.purchases, m.dense_vectors, m.centroids)
+    ctx, cands = request_context(Tables(spark, folder).requests, m)
+    return recommend.hybrid_recommendations(ctx, cands, m.hour_affinity, m.season_affinity,
+                                            m.forbidden, m.purchases, m.dense_vectors, m.centroids)
 
 
 def recommend_for_requests(spark: SparkSession, folder: str) -> DataFrame:

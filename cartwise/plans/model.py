@@ -56,6 +56,12 @@ class Model:
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
         return write_artifact(df, self._folder, name)
 
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate table of one job (requests with their
+        context, candidate lists) so the several plans that read it start
+        from a short scan."""
+        return write_artifact(df, f"{self._folder}/scratch/{uuid.uuid4().hex}", name)
+
     @cached_property
     def split(self) -> SplitLog:
         return SplitLog(self.interactions)

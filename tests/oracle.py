@@ -23,7 +23,7 @@ KEYS = {
     "freshness_buckets": ["bucket"], "activity_by_time": ["dimension", "value"],
     "activity_crosstabs": ["tab", "row_value", "col_value"], "pareto_concentration": [],
     "top_products_by_score": ["rank", "short_name"], "health_profile_distribution": ["kind", "rank"],
-    "ingredient_stats": [],
+    "ingredient_stats": [], "guest_recommendations": ["request_id", "rank"],
 }
 
 TABLES = ("interactions", "products", "shoppers", "requests", "carts", "interaction_posts",
