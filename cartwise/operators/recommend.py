@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cartwise.functions.cleaning import primary_profile
 from cartwise.functions.scores import (SERVING_CONTENT_WEIGHTS, SERVING_SESSION_WEIGHTS,
@@ -152,6 +153,26 @@ def train_session_shares(train: DataFrame) -> DataFrame:
             .select("user_id", "product_id", (F.col("ps") / F.col("ts")).alias("session")))
 
 
+def _session_rows(rows: DataFrame, shares: DataFrame) -> DataFrame:
+    key = "request_id" if "request_id" in shares.columns else "user_id"
+    rows = rows.join(shares.select(key, "product_id", "session"), [key, "product_id"], "left")
+    ws, wc = SERVING_SESSION_WEIGHTS
+    score = clip01(F.lit(ws) * F.coalesce("session", F.lit(0.0)) + F.lit(wc) * F.col("context"))
+    return rows.withColumn("score_final", score)
+
+
+def session_recommendations_exhaustive(typed_ctx: DataFrame, cands: DataFrame, hour_aff: DataFrame,
+                                       season_aff: DataFrame, forbidden: DataFrame,
+                                       shares: DataFrame) -> DataFrame:
+    """Type-2 lists scored over every (request, eligible product) pair.
+
+    The reference form of :func:`session_recommendations`, kept to check the
+    pruned plan against."""
+    rows = _scored_pairs(typed_ctx, cands, hour_aff, season_aff, 2)
+    rows = rows.join(forbidden.select("profile", "product_id"), ["profile", "product_id"], "left_anti")
+    return diversify(_session_rows(rows, shares), ["request_id"]).select(*LIST_COLUMNS)
+
+
 def session_recommendations(typed_ctx: DataFrame, cands: DataFrame, hour_aff: DataFrame,
                             season_aff: DataFrame, forbidden: DataFrame,
                             shares: DataFrame) -> DataFrame:
@@ -160,15 +181,41 @@ def session_recommendations(typed_ctx: DataFrame, cands: DataFrame, hour_aff: Da
 
     ``shares(user_id | request_id, product_id, session)`` holds the session
     share per user (training history) or per request (live session).
+
+    Only two kinds of product can enter a browser's list: products with a
+    session share, and, per category, the first n distinct names in context
+    order.  Inside a category every product shares h_i and s_i and urgency
+    bands differ by at least 0.2, so the context order is urgency then id on
+    a given date, and a session share only moves a product up.  Hence a
+    product without a share that the walk can pick is among the first n
+    distinct names of its category in that order.  Those top lists depend
+    only on (date, profile), so they are built once per pair instead of once
+    per request, and no request is ever joined with the whole catalog.
     """
-    rows = _scored_pairs(typed_ctx, cands, hour_aff, season_aff, 2)
+    reqs = typed_ctx.where(F.col("user_type") == 2)
     banned = forbidden.select("profile", "product_id")
-    rows = rows.join(banned, ["profile", "product_id"], "left_anti")
+    keys = reqs.select("as_of_date", "profile").distinct()
+    pool = cands.join(keys, "as_of_date").join(banned, ["profile", "product_id"], "left_anti")
+    by_name = Window.partitionBy("as_of_date", "profile", "category", "name").orderBy(
+        F.col("d_i").desc(), F.col("product_id").asc())
+    by_cat = Window.partitionBy("as_of_date", "profile", "category").orderBy(
+        F.col("d_i").desc(), F.col("product_id").asc())
+    top = (pool.withColumn("_k", F.row_number().over(by_name)).where(F.col("_k") == 1)
+           .withColumn("_c", F.row_number().over(by_cat)).where(F.col("_c") <= MAX_ITEMS))
+    from_context = (reqs.select("request_id", "as_of_date", "profile", "n_items")
+                    .join(top.select("as_of_date", "profile", "product_id", "_c"), ["as_of_date", "profile"])
+                    .where(F.col("_c") <= F.col("n_items")).select("request_id", "product_id"))
     key = "request_id" if "request_id" in shares.columns else "user_id"
-    rows = rows.join(shares.select(key, "product_id", "session"), [key, "product_id"], "left")
-    ws, wc = SERVING_SESSION_WEIGHTS
-    score = clip01(F.lit(ws) * F.coalesce("session", F.lit(0.0)) + F.lit(wc) * F.col("context"))
-    return diversify(rows.withColumn("score_final", score), ["request_id"]).select(*LIST_COLUMNS)
+    from_session = reqs.select("request_id", key).join(shares.select(key, "product_id"), key).select(
+        "request_id", "product_id")
+    pairs = from_context.unionByName(from_session).distinct()
+    rows = (pairs.join(reqs.select("request_id", "user_id", "profile", "n_items", "ctx_hour",
+                                   "ctx_season", "as_of_date"), "request_id")
+            .join(cands, ["as_of_date", "product_id"])
+            .join(banned, ["profile", "product_id"], "left_anti"))
+    rows = lookup_context(rows, hour_aff, season_aff, "ctx_hour", "ctx_season").withColumn(
+        "context", context_score(F.col("h_i"), F.col("s_i"), F.col("d_i")))
+    return diversify(_session_rows(rows, shares), ["request_id"]).select(*LIST_COLUMNS)
 
 
 def hybrid_recommendations(typed_ctx: DataFrame, cands: DataFrame, hour_aff: DataFrame,
