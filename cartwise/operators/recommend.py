@@ -29,7 +29,6 @@ from cartwise.functions.dates import parse_expiry, urgency
 from cartwise.operators.catalog import as_of_date
 from cartwise.operators.features import lookup_context
 from cartwise.operators.ranking import MAX_ITEMS, diversify
-from cartwise.operators.vectors import dot
 
 DEFAULT_ITEMS = 10
 PURCHASE = "purchase"
@@ -123,9 +122,10 @@ def guest_recommendations(typed_ctx: DataFrame, cands: DataFrame, hour_aff: Data
     once per date, before contexts are scored.
     """
     guests = typed_ctx.where(F.col("user_type") == 1)
+    dates = guests.select("as_of_date").distinct()
     contexts = guests.select("ctx_hour", "ctx_season", "as_of_date").distinct()
-    rows = (contexts.join(cands, "as_of_date")
-            .withColumn("n_items", F.lit(MAX_ITEMS)))
+    rows = contexts.join(context_top_lists(cands.join(dates, "as_of_date"), ["as_of_date"]), "as_of_date")
+    rows = rows.withColumn("n_items", F.lit(MAX_ITEMS))
     rows = lookup_context(rows, hour_aff, season_aff, "ctx_hour", "ctx_season")
     rows = rows.withColumn("score_final", clip01(context_score(F.col("h_i"), F.col("s_i"), F.col("d_i"))))
     lists = diversify(rows, ["ctx_hour", "ctx_season", "as_of_date"])
@@ -134,6 +134,19 @@ def guest_recommendations(typed_ctx: DataFrame, cands: DataFrame, hour_aff: Data
     return out.where(F.col("rank") <= F.col("n_items")).select(*LIST_COLUMNS)
 
 
+def context_top_lists(pool: DataFrame, keys: list[str], depth: int = MAX_ITEMS) -> DataFrame:
+    """Per ``keys`` and category, the first ``depth`` distinct names in
+    context order (urgency descending, then product id), with ``_c`` their
+    position.  Both windows are ``row_number <= literal`` filters, which
+    Spark limits per partition before the shuffle, so a large category
+    never travels whole."""
+    by_name = Window.partitionBy(*keys, "category", "name").orderBy(
+        F.col("d_i").desc(), F.col("product_id").asc())
+    by_cat = Window.partitionBy(*keys, "category").orderBy(F.col("d_i").desc(), F.col("product_id").asc())
+    return (pool.withColumn("_k", F.row_number().over(by_name)).where(F.col("_k") == 1)
+            .withColumn("_c", F.row_number().over(by_cat)).where(F.col("_c") <= depth).drop("_k"))
+
+
 def _scored_pairs(typed_ctx: DataFrame, cands: DataFrame, hour_aff: DataFrame,
                   season_aff: DataFrame, user_type: int) -> DataFrame:
     reqs = typed_ctx.where(F.col("user_type") == user_type)
@@ -196,12 +209,7 @@ def session_recommendations(typed_ctx: DataFrame, cands: DataFrame, hour_aff: Da
     banned = forbidden.select("profile", "product_id")
     keys = reqs.select("as_of_date", "profile").distinct()
     pool = cands.join(keys, "as_of_date").join(banned, ["profile", "product_id"], "left_anti")
-    by_name = Window.partitionBy("as_of_date", "profile", "category", "name").orderBy(
-        F.col("d_i").desc(), F.col("product_id").asc())
-    by_cat = Window.partitionBy("as_of_date", "profile", "category").orderBy(
-        F.col("d_i").desc(), F.col("product_id").asc())
-    top = (pool.withColumn("_k", F.row_number().over(by_name)).where(F.col("_k") == 1)
-           .withColumn("_c", F.row_number().over(by_cat)).where(F.col("_c") <= MAX_ITEMS))
+    top = context_top_lists(pool, ["as_of_date", "profile"])
     from_context = (reqs.select("request_id", "as_of_date", "profile", "n_items")
                     .join(top.select("as_of_date", "profile", "product_id", "_c"), ["as_of_date", "profile"])
                     .where(F.col("_c") <= F.col("n_items")).select("request_id", "product_id"))
@@ -220,22 +228,21 @@ def session_recommendations(typed_ctx: DataFrame, cands: DataFrame, hour_aff: Da
 
 def hybrid_recommendations(typed_ctx: DataFrame, cands: DataFrame, hour_aff: DataFrame,
                            season_aff: DataFrame, forbidden: DataFrame, purchases: DataFrame,
-                           product_vecs: DataFrame, centroids: DataFrame) -> DataFrame:
+                           content: DataFrame) -> DataFrame:
     """Lists for type-3 requests: ``0.4 * content + 0.6 * context``, without
     the user's train purchases and keyword-forbidden products.
 
-    ``product_vecs(product_id, vec)`` and ``centroids(user_id, cvec)`` are
-    dense arrays over the capped vocabulary, so the content score is an
-    array dot product on the candidate row.
+    ``content(user_id, product_id, content)`` holds the non-zero content
+    scores (:func:`cartwise.operators.vectors.content_pairs`); a missing
+    pair scores 0.
     """
     rows = _scored_pairs(typed_ctx, cands, hour_aff, season_aff, 3)
     banned = forbidden.where(F.col("by_keyword")).select("profile", "product_id")
     rows = (rows.join(purchases.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
             .join(banned, ["profile", "product_id"], "left_anti")
-            .join(product_vecs, "product_id", "left").join(centroids, "user_id", "left"))
-    content = F.coalesce(dot(F.col("cvec"), F.col("vec")), F.lit(0.0))
+            .join(content.select("user_id", "product_id", "content"), ["user_id", "product_id"], "left"))
     wc, wx = SERVING_CONTENT_WEIGHTS
-    score = clip01(F.lit(wc) * content + F.lit(wx) * F.col("context"))
+    score = clip01(F.lit(wc) * F.coalesce("content", F.lit(0.0)) + F.lit(wx) * F.col("context"))
     return diversify(rows.withColumn("score_final", score), ["request_id"]).select(*LIST_COLUMNS)
 
 

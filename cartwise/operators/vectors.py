@@ -162,6 +162,19 @@ def user_centroids(purchases: DataFrame, vectors: DataFrame) -> DataFrame:
     return sums.join(n, "user_id").select("user_id", "term", (F.col("w") / F.col("n_p")).alias("weight"))
 
 
+def content_pairs(centroids: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``(user_id, product_id, content)`` for every pair sharing a term:
+    the dot product of the user's centroid with the product vector.
+
+    A term equi-join and a grouped sum, all in generated code; pairs that
+    share no term have content 0 and are simply absent.
+    """
+    c = centroids.select("user_id", "term", F.col("weight").alias("wu"))
+    v = vectors.select("product_id", "term", F.col("weight").alias("wp"))
+    return (c.join(v, "term").groupBy("user_id", "product_id")
+            .agg(F.sum(F.col("wu") * F.col("wp")).alias("content")))
+
+
 def top_tfidf_terms(products: DataFrame, k: int = PROFILING_MAX_FEATURES) -> DataFrame:
     """Unigram terms ranked by mean TF-IDF weight over every product row."""
     text = clean_ingredients(F.lower(F.col("ingredients")))

@@ -131,17 +131,17 @@ def extend_similarity(spark: SparkSession, folder: str) -> DataFrame:
 def content_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Content score of every catalog product for each requesting buyer.
 
-    The output is by definition every (buyer, product) pair; the score is
-    the dot product of the product's dense vector with the buyer's centroid.
+    The output is by definition every (buyer, product) pair: non-zero
+    scores come from the sparse term join of the buyer's centroid with the
+    product vectors, every other pair scores 0.
     """
     t = Tables(spark, folder)
     m = model_of(spark, folder)
     users = (t.requests.where(F.col("user_id").isNotNull()).select("user_id").distinct()
              .join(m.purchases.select("user_id").distinct(), "user_id", "left_semi"))
-    pairs = users.join(m.centroids, "user_id", "left").crossJoin(m.catalog.select("product_id"))
-    scored = pairs.join(m.dense_vectors, "product_id", "left")
-    return scored.select("user_id", "product_id",
-                         F.coalesce(vectors.dot(F.col("cvec"), F.col("vec")), F.lit(0.0)).alias("score_content"))
+    pairs = users.crossJoin(m.catalog.select("product_id"))  # the output is every such pair
+    scored = pairs.join(m.content, ["user_id", "product_id"], "left")
+    return scored.select("user_id", "product_id", F.coalesce("content", F.lit(0.0)).alias("score_content"))
 
 
 # ---------------------------------------------------------------- requests
@@ -178,7 +178,7 @@ def hybrid_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     m = model_of(spark, folder, with_rules=True)
     ctx, cands = request_context(Tables(spark, folder).requests, m)
     return recommend.hybrid_recommendations(ctx, cands, m.hour_affinity, m.season_affinity,
-                                            m.forbidden, m.purchases, m.dense_vectors, m.centroids)
+                                            m.forbidden, m.purchases, m.content)
 
 
 def recommend_for_requests(spark: SparkSession, folder: str) -> DataFrame:

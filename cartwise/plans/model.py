@@ -139,10 +139,18 @@ class Model:
     def dense_vectors(self) -> DataFrame:
         return self._keep("dense_vectors", vectors.dense_vectors(self.content_vectors, self.content_vocab))
 
+    @cached_property
+    def centroids_long(self) -> DataFrame:
+        return self._keep("centroids_long", vectors.user_centroids(self.purchases, self.content_vectors))
+
+    @cached_property
+    def content(self) -> DataFrame:
+        """Non-zero content scores of every train buyer and catalog product."""
+        return self._keep("content", vectors.content_pairs(self.centroids_long, self.content_vectors))
+
     @cached_property
     def centroids(self) -> DataFrame:
-        long = vectors.user_centroids(self.purchases, self.content_vectors)
-        dense = vectors.dense_vectors(long, self.content_vocab, key="user_id")
+        dense = vectors.dense_vectors(self.centroids_long, self.content_vocab, key="user_id")
         return self._keep("centroids", dense.withColumnRenamed("vec", "cvec"))
 
     @cached_property
