@@ -39,7 +39,7 @@ cat AS (
 buyers AS (SELECT DISTINCT user_id FROM train WHERE action = 'purchase'),
 guests AS (
   SELECT q.request_id, CAST(coalesce(q.n, 10) AS INTEGER) AS n_items,
-         coalesce(q.hour, d.dh) AS hh, coalesce(lower(q.season), d.ds) AS ss, CAST(q.as_of AS DATE) AS day
+         coalesce(q.hour, d.dh) AS hh, coalesce(lower(q.season), d.ds) AS ss, CAST(timezone('UTC', q.as_of) AS DATE) AS day
   FROM requests q CROSS JOIN defaults d LEFT JOIN buyers b ON q.user_id = b.user_id
   WHERE (q.n IS NULL OR q.n BETWEEN 1 AND 50)
     AND coalesce(q.force_user_type, CASE WHEN q.user_id IS NULL THEN 1 WHEN b.user_id IS NOT NULL THEN 3 ELSE 2 END) = 1

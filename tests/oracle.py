@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from importlib import resources
 
@@ -24,6 +25,11 @@ KEYS = {
     "activity_crosstabs": ["tab", "row_value", "col_value"], "pareto_concentration": [],
     "top_products_by_score": ["rank", "short_name"], "health_profile_distribution": ["kind", "rank"],
     "ingredient_stats": [], "guest_recommendations": ["request_id", "rank"],
+    "session_share_features": ["id"], "scaled_features": ["id"], "merge_products_by_barcode": ["barcode"],
+    "partition_interaction_log": ["event_date"], "export_snapshot": ["table_name"],
+    "upsert_diet_rule": ["profile", "keyword"], "fallback_recommendations": ["request_id", "rank"],
+    "eligible_candidates": ["request_id", "product_id"], "baseline_ranking_metrics": ["user_id"],
+    "profile_histograms": ["feature", "bin"], "context_score_grid": ["hour", "season", "product_id"],
 }
 
 TABLES = ("interactions", "products", "shoppers", "requests", "carts", "interaction_posts",
@@ -51,6 +57,11 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if v is pd.NaT:
+        return None
+    if isinstance(v, dt.date):
+        ts = pd.Timestamp(v)
+        return (ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo else ts).to_pydatetime()
     if not isinstance(v, (list, tuple)) and not hasattr(v, "__len__") or isinstance(v, str):
         try:
             if pd.isna(v):
