@@ -98,19 +98,26 @@ def popularity_lists(users: DataFrame, popularity: DataFrame, purchases: DataFra
                      k: int = DEFAULT_K) -> DataFrame:
     """Most popular train products per user, skipping the user's own purchases.
 
-    A user can skip at most as many list entries as they bought, so the
-    global top ``k + max purchases`` products is enough; that bound is
-    computed first and the list is broadcast only below a size limit.
+    A user skips at most as many entries as they bought, so the global top
+    ``k + max purchases`` list ``L`` (numbered 1..D, a bounded table) holds
+    every list.  Each user then reads only positions ``1 .. k + s`` of
+    ``L``, where ``s`` counts their purchases inside ``L``: the rows per user
+    are bounded by ``k`` plus their own purchases, never by ``D``.
     """
     u = users.select("user_id").distinct()
-    owned = purchases.join(u, "user_id", "left_semi")
+    owned = purchases.select("user_id", "product_id").distinct().join(u, "user_id", "left_semi")
     max_owned = owned.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
     depth = k + int(max_owned)
     top = popularity.orderBy(F.col("popularity").desc(), F.col("product_id").asc()).limit(depth)
-    top = top.select("product_id", "popularity")
-    top_side = F.broadcast(top) if depth <= 100_000 else top
-    rows = u.crossJoin(top_side).join(owned, ["user_id", "product_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.col("popularity").desc(), F.col("product_id").asc())
+    ranked = top.select("product_id", F.row_number().over(
+        Window.orderBy(F.col("popularity").desc(), F.col("product_id").asc())).alias("slot"))
+    ranked_side = F.broadcast(ranked) if depth <= 100_000 else ranked
+    skips = (owned.join(ranked_side, "product_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("s")))
+    reach = (u.join(skips, "user_id", "left")
+             .select("user_id", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("s", F.lit(0))))
+                     .alias("slot")))
+    rows = reach.join(ranked_side, "slot").join(owned, ["user_id", "product_id"], "left_anti")
+    w = Window.partitionBy("user_id").orderBy("slot")
     return (rows.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
             .select("user_id", "pos", "product_id"))
 
