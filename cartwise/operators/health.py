@@ -98,7 +98,8 @@ def forbidden_products(normalized: DataFrame, product_vecs: DataFrame, rules: Da
 
 def upsert_profile(rules: DataFrame, synonyms: DataFrame, profile: str,
                    raw_keywords: list[str], normalize: bool = True) -> DataFrame:
-    """Rules table with ``profile``'s keyword set replaced.
+    """Rules table with ``profile``'s keyword set replaced, one row per
+    (profile, keyword).
 
     Keywords are lowercased and, when ``normalize``, mapped once through the
     synonym table; the result is a set.
@@ -111,4 +112,4 @@ def upsert_profile(rules: DataFrame, synonyms: DataFrame, profile: str,
               .select(F.coalesce(F.try_element_at("syn", F.col("k")), F.col("k")).alias("k")))
     new_rows = kw.select(F.lit(profile).alias("profile"), F.col("k").alias("keyword")).distinct()
     kept = rules.where(F.col("profile") != F.lit(profile)).select("profile", "keyword")
-    return kept.unionByName(new_rows)
+    return kept.unionByName(new_rows).distinct()
