@@ -29,18 +29,28 @@ LOG_COLUMNS = ("id", "user_id", "session_id", "timestamp", "health_profile", "pr
 TRAIN_FRACTION = 0.8
 
 
-def distinct_log(interactions: DataFrame) -> DataFrame:
-    """One row per log id (replayed copies collapsed)."""
-    return interactions.dropDuplicates(["id"])
+def distinct_log(interactions: DataFrame, columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+    """One row per log id (replayed copies collapsed).
+
+    Rows sharing an id are identical, so a plain ``distinct`` over the id and
+    the ``columns`` a job needs is the same as keeping one copy per id.  All
+    columns are then grouping keys: later filters on any of them are pushed
+    below the deduplication into the Parquet scan, only the named columns
+    are read, and the aggregation stays hash-based.
+    """
+    if columns is None:
+        return interactions.dropDuplicates(["id"])
+    cols = ["id"] + [c for c in columns if c != "id"]
+    return interactions.select(*cols).distinct()
 
 
-def timed_log(interactions: DataFrame) -> DataFrame:
+def timed_log(interactions: DataFrame, columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
     """Distinct log rows that carry an event time.
 
     The null filter runs before deduplication (copies are identical, so the
     order does not matter) and is pushed to the Parquet scan.
     """
-    return interactions.where(F.col("timestamp").isNotNull()).dropDuplicates(["id"])
+    return distinct_log(interactions.where(F.col("timestamp").isNotNull()), columns)
 
 
 @dataclass(frozen=True)
@@ -96,7 +106,8 @@ class SplitLog:
     def __init__(self, interactions: DataFrame, fraction: float = TRAIN_FRACTION):
         self.interactions = interactions
         self.timed = timed_log(interactions)
-        self.bounds = split_bounds(self.timed, fraction)
+        self.keys = timed_log(interactions, ["timestamp"])
+        self.bounds = split_bounds(self.keys, fraction)
 
     @property
     def labelled(self) -> DataFrame:

@@ -34,7 +34,7 @@ def model_of(spark: SparkSession, folder: str, with_rules: bool = False) -> Mode
 
 def timed_interaction_log(spark: SparkSession, folder: str) -> DataFrame:
     """The clean log: one row per id, rows without event time dropped."""
-    return timed_log(Tables(spark, folder).interactions).select(*LOG_COLUMNS)
+    return timed_log(Tables(spark, folder).interactions, LOG_COLUMNS)
 
 
 def lookup_user_interactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ def lookup_user_interactions(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     keys = t.requests.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     rows = t.interactions.join(keys, "user_id", "left_semi")
-    return distinct_log(rows).select("id", "user_id", "timestamp", "product_id", "action")
+    return distinct_log(rows, ["user_id", "timestamp", "product_id", "action"])
 
 
 def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,7 @@ def user_health_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_encoding(spark: SparkSession, folder: str) -> DataFrame:
-    return features.category_levels(timed_log(Tables(spark, folder).interactions))
+    return features.category_levels(timed_log(Tables(spark, folder).interactions, ["category"]))
 
 
 def product_popularity(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +189,7 @@ def recommend_for_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_session_scores(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return recommend.recent_session_scores(t.requests, distinct_log(t.interactions))
+    return recommend.recent_session_scores(t.requests, _dlog(spark, folder, "user_id", "product_id", "timestamp", "action"))
 
 
 # ---------------------------------------------------------------- health rules
@@ -274,17 +274,17 @@ def stream_hourly_category_activity(spark: SparkSession, folder: str) -> DataFra
 # ---------------------------------------------------------------- serving
 
 def purchase_history(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.purchase_history(distinct_log(Tables(spark, folder).interactions))
+    return serving.purchase_history(_dlog(spark, folder, "user_id", "product_id", "timestamp", "action"))
 
 
 def fallback_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return serving.fallback_recommendations(t.requests, distinct_log(t.interactions), t.products)
+    return serving.fallback_recommendations(t.requests, _dlog(spark, folder, "user_id", "category"), t.products)
 
 
 def request_reasons(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return serving.request_reasons(t.requests, distinct_log(t.interactions), t.shoppers)
+    return serving.request_reasons(t.requests, _dlog(spark, folder, "user_id", "product_id", "action"), t.shoppers)
 
 
 def serve_recommendations(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,8 +377,8 @@ def evaluate_recommender(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiling
 
-def _dlog(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_log(Tables(spark, folder).interactions)
+def _dlog(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return distinct_log(Tables(spark, folder).interactions, columns)
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,11 +387,11 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.category_counts(_dlog(spark, folder), Tables(spark, folder).products)
+    return profiling.category_counts(_dlog(spark, folder, "category"), Tables(spark, folder).products)
 
 
 def top_products_by_count(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.top_products_by_count(_dlog(spark, folder))
+    return profiling.top_products_by_count(_dlog(spark, folder, "product_id"))
 
 
 def price_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -403,47 +403,47 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_histograms(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.profile_histograms(_dlog(spark, folder), Tables(spark, folder).products)
+    return profiling.profile_histograms(_dlog(spark, folder, "user_id", "dlc_days"), Tables(spark, folder).products)
 
 
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.user_activity_summary(_dlog(spark, folder))
+    return profiling.user_activity_summary(_dlog(spark, folder, "user_id"))
 
 
 def action_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.action_funnel(_dlog(spark, folder))
+    return profiling.action_funnel(_dlog(spark, folder, "action"))
 
 
 def health_profile_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.health_profile_distribution(_dlog(spark, folder))
+    return profiling.health_profile_distribution(_dlog(spark, folder, "health_profile"))
 
 
 def activity_by_time(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.activity_by_time(_dlog(spark, folder))
+    return profiling.activity_by_time(_dlog(spark, folder, "hour", "season"))
 
 
 def activity_crosstabs(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.activity_crosstabs(_dlog(spark, folder))
+    return profiling.activity_crosstabs(_dlog(spark, folder, "hour", "season", "action"))
 
 
 def user_item_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.user_item_matrix(_dlog(spark, folder))
+    return profiling.user_item_matrix(_dlog(spark, folder, "user_id", "product_id", "action"))
 
 
 def matrix_sparsity(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.matrix_sparsity(_dlog(spark, folder))
+    return profiling.matrix_sparsity(_dlog(spark, folder, "user_id", "product_id", "action"))
 
 
 def top_products_by_score(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.top_products_by_score(_dlog(spark, folder))
+    return profiling.top_products_by_score(_dlog(spark, folder, "product_id", "product_name", "action"))
 
 
 def pareto_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.pareto_concentration(_dlog(spark, folder))
+    return profiling.pareto_concentration(_dlog(spark, folder, "product_id", "action"))
 
 
 def freshness_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.freshness_buckets(_dlog(spark, folder))
+    return profiling.freshness_buckets(_dlog(spark, folder, "dlc_days"))
 
 
 def ingredient_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -459,4 +459,4 @@ def approx_distinct_users_per_product(spark: SparkSession, folder: str) -> DataF
 
 
 def approx_activity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.approx_activity_quantiles(_dlog(spark, folder))
+    return profiling.approx_activity_quantiles(_dlog(spark, folder, "user_id", "dlc_days"))

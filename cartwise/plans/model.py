@@ -70,7 +70,7 @@ class Model:
     def labelled(self) -> DataFrame:
         """The timed log's model columns with their split, written once and
         partitioned by split so train-only readers scan train files only."""
-        rows = with_split(timed_log(self.interactions.select(*MODEL_COLUMNS)), self.split.bounds)
+        rows = with_split(timed_log(self.interactions, MODEL_COLUMNS), self.split.bounds)
         path = f"{self._folder}/labelled"
         rows.write.mode("overwrite").partitionBy("split").parquet(path)
         return self.interactions.sparkSession.read.parquet(path)
