@@ -14,6 +14,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from cartwise import __version__
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -75,9 +77,12 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """Stable output folder for ``job`` over the input folder ``source``.
 
     Reruns over the same input land in the same folder (so overwrites stay
-    idempotent); different inputs never share a folder.
+    idempotent and streams resume from their checkpoints); different inputs
+    never share a folder, and neither do library versions, because a
+    streaming checkpoint is only valid for the query that wrote it.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    key = f"{__version__}:{os.path.abspath(source)}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{work_root(spark)}/{job}/{digest}"
 
 
