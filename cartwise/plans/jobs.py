@@ -16,7 +16,7 @@ from cartwise.operators.log import LOG_COLUMNS, distinct_log, timed_log
 from cartwise.plans import offline
 from cartwise.plans import serving as serve_plan
 from cartwise.plans.model import Model
-from cartwise.plans.recommending import recommend_lists_for, request_context
+from cartwise.plans.recommending import buyer_content, recommend_lists_for, request_context
 from cartwise.session import job_folder
 from cartwise.sources import csv_io, posts, stores
 from cartwise.sources.tables import Tables
@@ -140,7 +140,7 @@ def content_scores(spark: SparkSession, folder: str) -> DataFrame:
     users = (t.requests.where(F.col("user_id").isNotNull()).select("user_id").distinct()
              .join(m.purchases.select("user_id").distinct(), "user_id", "left_semi"))
     pairs = users.crossJoin(m.catalog.select("product_id"))  # the output is every such pair
-    scored = pairs.join(m.content, ["user_id", "product_id"], "left")
+    scored = pairs.join(m.content_for(users), ["user_id", "product_id"], "left")
     return scored.select("user_id", "product_id", F.coalesce("content", F.lit(0.0)).alias("score_content"))
 
 
@@ -178,7 +178,7 @@ def hybrid_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     m = model_of(spark, folder, with_rules=True)
     ctx, cands = request_context(Tables(spark, folder).requests, m)
     return recommend.hybrid_recommendations(ctx, cands, m.hour_affinity, m.season_affinity,
-                                            m.forbidden, m.purchases, m.content)
+                                            m.forbidden, m.purchases, buyer_content(ctx, cands, m))
 
 
 def recommend_for_requests(spark: SparkSession, folder: str) -> DataFrame:

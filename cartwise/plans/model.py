@@ -148,6 +148,16 @@ class Model:
         """Non-zero content scores of every train buyer and catalog product."""
         return self._keep("content", vectors.content_pairs(self.centroids_long, self.content_vectors))
 
+    def content_for(self, users: DataFrame, products: DataFrame | None = None) -> DataFrame:
+        """Non-zero content scores of the given users only (and, when given,
+        of the given products only): what a batch of requests needs, rather
+        than every train buyer against the whole catalog."""
+        cent = self.centroids_long.join(users.select("user_id").distinct(), "user_id", "left_semi")
+        vec = self.content_vectors
+        if products is not None:
+            vec = vec.join(products.select("product_id").distinct(), "product_id", "left_semi")
+        return self.materialize(vectors.content_pairs(cent, vec), "content")
+
     @cached_property
     def centroids(self) -> DataFrame:
         dense = vectors.dense_vectors(self.centroids_long, self.content_vocab, key="user_id")
