@@ -37,9 +37,9 @@ def walk(rows, n):
     return chosen
 
 
-@pytest.fixture(scope="module")
-def inputs(spark, data_root):
-    path = os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def inputs(spark, data_root, request):
+    path = os.path.join(data_root, request.param)
     t = Tables(spark, path)
     m = jobs.model_of(spark, path, with_rules=True)
     catalog = m.catalog.toPandas()
