@@ -73,3 +73,13 @@ def test_product_dimension_and_rules_upserts_are_idempotent(spark, data_root):
     r2 = _rows(jobs.upsert_diet_rule(spark, folder), ["profile", "keyword"])
     assert r1 == r2
     assert ("Low sodium diet", "salt") in r1 and ("Low sodium diet", "sodium") in r1
+
+
+def test_request_stream_equals_batch_serving(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    cols = ["request_id", "rank", "product_id", "reason", "source"]
+    batch = _rows(jobs.serve_recommendations(spark, folder), cols)
+    streamed = _rows(jobs.stream_recommend_requests(spark, folder), cols)
+    again = _rows(jobs.stream_recommend_requests(spark, folder), cols)
+    assert streamed == batch
+    assert again == batch
