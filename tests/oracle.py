@@ -30,7 +30,7 @@ KEYS = {
     "upsert_diet_rule": ["profile", "keyword"], "fallback_recommendations": ["request_id", "rank"],
     "eligible_candidates": ["request_id", "product_id"], "baseline_ranking_metrics": ["user_id"],
     "profile_histograms": ["feature", "bin"], "context_score_grid": ["hour", "season", "product_id"],
-    "baseline_report_by_user_type": ["user_type"],
+    "baseline_report_by_user_type": ["user_type"], "table_profile": ["table_name", "column_name"],
 }
 
 TABLES = ("interactions", "products", "shoppers", "requests", "carts", "interaction_posts",
