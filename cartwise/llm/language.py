@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 CACHED_WORDS = 400_000
 CHUNK = 20_000
+RESCALED = 16
 #: Bytes that stand in words: ASCII letters and all of longer UTF-8 characters.
 TO_WORDS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -28,6 +30,12 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "replace").translate(TO_WORDS).split()
 
 
+@lru_cache(maxsize=1)
+def vocabulary_pieces(ranks: bytes) -> Pieces:
+    """One trie for each Python process, which serves many tasks."""
+    return Pieces(ranks)
+
+
 class Pieces:
     """Trie of the vocabulary's pieces that can occur in a word, and of all single bytes.
 
@@ -69,9 +77,10 @@ class Pieces:
             np.frombuffer(b"".join(b" " + word for word in words), np.uint8)]
         for start in range(lengths[0]):
             rows, nodes = np.arange(np.searchsorted(-lengths, -start, "left")), 0
-            for length in range(1, self.longest + 1):
+            for length in range(1, min(self.longest, lengths[0] - start) + 1):
                 rows = rows[:np.searchsorted(rows, np.searchsorted(-lengths, -(start + length), "right"))]
-                nodes = self.children[nodes if length == 1 else nodes[:len(rows)], text[rows, start + length - 1]] if len(rows) else np.zeros(0, np.int32)
+                nodes = nodes[:len(rows)] if length > 1 else 0
+                nodes = self.children[nodes, text[rows, start + length - 1]]
                 there = nodes > 0
                 rows, nodes = rows[there], nodes[there]
                 if not len(rows):
@@ -102,30 +111,34 @@ def count_pieces(pieces: Pieces, words: Counter) -> np.ndarray:
 def score_words(pieces: Pieces, chances: np.ndarray, words: list[bytes]) -> np.ndarray:
     """Log probability of each word (of one chunk) in each language.
 
-    ``chances``: node by language, 0 where no piece ends.  What has arrived at the
-    current position is scaled to 1 at each step, so long words don't underflow.
+    ``chances``: node by language, 0 where no piece ends.  ``reached`` holds what
+    has arrived at the current position and the next ones, in turn; it is scaled
+    to 1 now and then, so long words don't underflow.
     """
-    ends = np.array([len(word) + 1 for word in words])
-    ahead = np.zeros((pieces.longest + 1, len(words), chances.shape[1]))
-    ahead[0], total, at = 1.0, np.zeros((len(words), chances.shape[1])), 0
-
-    def step() -> None:
-        """Go on by one position; words that end there keep their total."""
-        ahead[0] = 0
-        ahead[:] = np.roll(ahead, -1, axis=0)
-        live = ends >= at
-        reached = ahead[0][live]
-        total[live] += np.log(reached)
-        ahead[:, live] /= reached
+    lengths = np.array([len(word) + 1 for word in words])
+    slots = pieces.longest + 1
+    reached = np.zeros((slots, len(words), chances.shape[1]))
+    reached[0], total, at = 1.0, np.zeros((len(words), chances.shape[1])), 0
+
+    def go_on() -> None:
+        """Leave position ``at - 1``; words that end at ``at`` get their total."""
+        reached[(at - 1) % slots] = 0
+        longer, there = np.searchsorted(-lengths, [-at, 1 - at])
+        here = reached[at % slots]
+        total[longer:there] += np.log(here[longer:there])
+        if at % RESCALED == 0 and longer:
+            scale = here[:longer].copy()
+            total[:longer] += np.log(scale)
+            reached[:, :longer] /= scale
 
     for start, length, rows, nodes in pieces.walk(words):
         while at < start:
             at += 1
-            step()
-        ahead[length, rows] += ahead[0, rows] * chances[nodes]
-    while at < ends[0]:
+            go_on()
+        reached[(start + length) % slots, rows] += reached[start % slots, rows] * chances[nodes]
+    while at < lengths[0]:
         at += 1
-        step()
+        go_on()
     return total
 
 
@@ -134,7 +147,7 @@ class LanguageModel:
 
     def __init__(self, ranks: bytes, languages: list[str], counts: np.ndarray, documents: np.ndarray):
         """``counts``: piece by language, in the order of ``Pieces.ends``."""
-        self.pieces, self.languages = Pieces(ranks), languages
+        self.pieces, self.languages = vocabulary_pieces(ranks), languages
         self.chances = np.zeros((len(self.pieces.children), len(languages)))
         self.chances[self.pieces.ends] = (counts + 0.5) / (counts + 0.5).sum(axis=0)
         self.prior = np.log(documents / documents.sum())
@@ -155,7 +168,8 @@ class LanguageModel:
         """Text by language: the probability of each language given the text."""
         words = [words_of(text) for text in texts]
         self.learn_words(set().union(*words))
-        sums = np.array([self.prior + self.scores[[self.known[w] for w in own]].sum(axis=0) for own in words])
+        sums = np.array([self.prior + self.scores[np.fromiter(map(self.known.__getitem__, own), int, len(own))].sum(axis=0)
+                         for own in words])
         sums = np.exp(sums - sums.max(axis=1, keepdims=True))
         return sums / sums.sum(axis=1, keepdims=True)
 
@@ -173,7 +187,7 @@ def learn_languages(labelled: DataFrame, ranks: bytes) -> tuple[list[str], np.nd
     vocabulary and the number of languages, not on the texts.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(ranks)
+        pieces = vocabulary_pieces(ranks)
         words: dict[str, Counter] = {}
         totals: dict[str, np.ndarray] = {}
         documents: Counter = Counter()
@@ -198,7 +212,7 @@ def learn_languages(labelled: DataFrame, ranks: bytes) -> tuple[list[str], np.nd
                .groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counted["lang"].unique())
     column = counted["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy(dtype=int)
-    counts = np.zeros((len(Pieces(ranks).ends) + 1, len(languages)))
+    counts = np.zeros((len(vocabulary_pieces(ranks).ends) + 1, len(languages)))
     counts[counted["piece"].to_numpy(dtype=int), column] = counted["n"]
     return languages, counts[:-1], counts[-1]
 
