@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import language, packing, sharding
+from cartwise.llm import language, near_duplicates, neighbours, packing, repeats, sharding, top_k
 from cartwise.sources.tables import read_table
 
 SHARDS = 8
@@ -35,3 +35,25 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.predict_languages(
         docs.select("doc_id", "held_out", "text"), docs.where("not held_out"),
         vocabulary("byte_bpe_multi_50k.tiktoken")).drop("text")
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 50-byte strings that an earlier document has."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it stays."""
+    return near_duplicates.find_near_duplicates(read_table(spark, folder, "documents")).drop("text_key")
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest integer inner products for every twentieth vector, exactly."""
+    return top_k.top_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    return neighbours.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
