@@ -1,19 +1,20 @@
 """Near-duplicate documents by an inverted join over MinHash signatures.
 
-Each set of word shingles gets a signature of ``COORDINATES`` values, each made of
-``MINIMA`` minimum hashes, so two sets agree in a coordinate with the probability
-``similarity ** MINIMA``.  Documents are posted under each (coordinate, value) of a
-prefix of the signature.  A pair that agrees in at least ``MATCHES`` coordinates
-agrees somewhere in a prefix that leaves out ``MATCHES - 1`` of them, so no such
-pair is missed.  At a similarity of 0.75 a pair agrees in fewer than ``MATCHES``
-coordinates once in a million times.
+Each set of word shingles gets a signature.  A coordinate is made of several minimum
+hashes, so two sets agree in it with the probability ``similarity ** minima``.
+Documents are posted under each coordinate value of a prefix of the signature.  A
+pair that agrees in at least ``MATCHES`` coordinates agrees somewhere in a prefix
+that leaves out ``MATCHES - 1`` of them, so no such pair is missed.  At a similarity
+of 0.75 a pair agrees in fewer coordinates once in a million times.
 
 Long posting lists are never paired out:
 
 1. Every member of a list is compared with the list's first member only.  Nearly
    all copies of one text are connected after that.
-2. Merging skips what is connected.  Only members of one list that are still in
-   different components are compared with each other.
+2. Merging skips what is connected.  Sets that share a list but are still apart,
+   such as short texts with the same boilerplate, are posted again under a narrow
+   signature that less similar sets rarely agree in.  Members of those lists are
+   compared across components.
 
 Both steps count the agreeing coordinates and confirm links on the full sets.
 """
@@ -32,12 +33,14 @@ from cartwise.llm.words import mix, word_hashes
 from cartwise.session import work_root
 
 SHINGLE_WORDS = 5
-COORDINATES, MINIMA, MATCHES = 32, 3, 2
-PREFIX = COORDINATES - MATCHES + 1
-ROWS_AT_ONCE = 4096
+#: Coordinates and the minimum hashes in each.
+WIDE, NARROW = (32, 3), (150, 8)
+MATCHES = 2
+PREFIX = WIDE[0] - MATCHES + 1
+ROWS_AT_ONCE = 512
 _random = np.random.default_rng(7)
-_factors = _random.integers(0, 2**63, (COORDINATES * MINIMA), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_places = _random.integers(0, 2**63, max(SHINGLE_WORDS, MINIMA), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_factors = _random.integers(0, 2**63, NARROW[0] * NARROW[1], dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_places = _random.integers(0, 2**63, max(SHINGLE_WORDS, NARROW[1]), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -52,13 +55,16 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(mix(runs))
 
 
-def signature(members: np.ndarray) -> np.ndarray:
-    """The set's MinHash coordinates as signed 64-bit values."""
-    least = np.full(len(_factors), 2**64 - 1, np.uint64)
+def signature(members: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """The set's coordinates as signed 64-bit values; no two coordinates share values."""
+    coordinates, minima = shape
+    factors = _factors[:coordinates * minima]
+    least = np.full(len(factors), 2**64 - 1, np.uint64)
     for at in range(0, len(members), ROWS_AT_ONCE):
-        hashed = members[at:at + ROWS_AT_ONCE, None] * _factors
+        hashed = members[at:at + ROWS_AT_ONCE, None] * factors
         np.minimum(least, (hashed ^ (hashed >> np.uint64(32))).min(axis=0), out=least)
-    return mix((least.reshape(COORDINATES, MINIMA) * _places[:MINIMA]).sum(axis=1, dtype=np.uint64)).view(np.int64)
+    sums = (least.reshape(shape) * _places[:minima]).sum(axis=1, dtype=np.uint64)
+    return mix(sums + np.arange(coordinates, dtype=np.uint64)).view(np.int64)
 
 
 def _fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -66,7 +72,7 @@ def _fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sets = [shingles(text) for text in batch.pop("text")]
         batch["n_shingles"] = [len(s) for s in sets]
         batch["set_key"] = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-        batch["signature"] = [signature(s) if len(s) else None for s in sets]
+        batch["signature"] = [signature(s, WIDE) if len(s) else None for s in sets]
         yield batch
 
 
@@ -76,6 +82,12 @@ def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch
 
 
+def _narrow_posts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        values = [signature(np.asarray(members).view(np.uint64), NARROW) for members in batch["members"]]
+        yield pd.DataFrame({"set_id": batch["set_id"].repeat(NARROW[0]).to_numpy(), "value": np.concatenate(values)})
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of links ``(a, b)``: ``(node, component)`` for every linked node.
 
@@ -129,49 +141,55 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             .withColumn("doc_id", F.col("doc_id").cast(id_type)).checkpoint())
 
     sets = rows.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min(F.struct("text_key", "doc_id")).alias("source"), F.min("signature").alias("signature"))
-    posts = sets.select("set_key", "source", F.posexplode(F.slice("signature", 1, PREFIX)).alias("coordinate", "value"))
-    lists = (posts.groupBy("coordinate", "value").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"))
+        F.min(F.struct("text_key", "doc_id")).alias("source"), F.min("signature").alias("signature")).withColumn(
+        "set_id", F.monotonically_increasing_id()).checkpoint()
+    posts = sets.select("set_id", F.explode(F.slice("signature", 1, PREFIX)).alias("value"))
+    lists = (posts.groupBy("value").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
              .where("first <> last").drop("last"))
-    posts = posts.join(lists, ["coordinate", "value"]).checkpoint()
+    posts = posts.join(lists, "value").checkpoint()
 
     # One row per posted set, with all its members, for confirming links.
-    posted = posts.select("set_key", "source.text_key", "source.doc_id").distinct()
+    posted = sets.join(posts.select("set_id").distinct(), "set_id").select("set_id", "signature", "source.*")
     same = posted["text_key"].eqNullSafe(texts["text_key"]) & posted["doc_id"].eqNullSafe(texts["doc_id"])
-    full = (texts.join(posted, same).select("set_key", "text").mapInPandas(
-        _full_sets, "set_key binary, members array<long>").dropDuplicates(["set_key"])
-        .join(sets.select("set_key", "signature"), "set_key").checkpoint())
+    full = (texts.join(posted, same).select("set_id", "signature", "text").mapInPandas(
+        _full_sets, "set_id long, signature array<long>, members array<long>").dropDuplicates(["set_id"]).checkpoint())
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        one = full.select(F.col("set_key").alias("a"), F.col("signature").alias("sa"), F.col("members").alias("ma"))
-        two = full.select(F.col("set_key").alias("b"), F.col("signature").alias("sb"), F.col("members").alias("mb"))
+        one = full.select(F.col("set_id").alias("a"), F.col("signature").alias("sa"), F.col("members").alias("ma"))
+        two = full.select(F.col("set_id").alias("b"), F.col("signature").alias("sb"), F.col("members").alias("mb"))
         agree = F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda same: same))
         shared = F.size(F.array_intersect("ma", "mb")).cast("long")
         return (pairs.join(one, "a").join(two, "b").where(agree >= MATCHES)
                 .where(100 * shared >= percent * (F.size("ma") + F.size("mb") - shared)).select("a", "b"))
 
-    links = confirmed(posts.where("set_key <> first").select(
-        F.col("set_key").alias("a"), F.col("first").alias("b")).distinct()).checkpoint()
+    links = confirmed(posts.where("set_id <> first").select(
+        F.col("set_id").alias("a"), F.col("first").alias("b")).distinct()).checkpoint()
     found = components(links)
 
-    placed = (posts.join(found, posts["set_key"] == found["node"], "left")
-              .select("coordinate", "value", "set_key", F.coalesce("component", "set_key").alias("component")))
-    where = ["coordinate", "value"]
-    apart = (placed.groupBy(where).agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x <> y").select(where))
-    placed = placed.join(apart, where).checkpoint()
-    parts = placed.select(*where, "component").distinct()
+    def still_apart(posts: DataFrame) -> DataFrame:
+        """Posts of the lists that reach into several components."""
+        placed = (posts.join(found, posts["set_id"] == found["node"], "left")
+                  .select("value", "set_id", F.coalesce("component", "set_id").alias("component")))
+        apart = (placed.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+                 .where("x <> y").select("value"))
+        return placed.join(apart, "value")
+
+    again = full.join(still_apart(posts.select("value", "set_id")).select("set_id").distinct(), "set_id")
+    narrow = still_apart(again.select("set_id", "members").mapInPandas(
+        _narrow_posts, "set_id long, value long").checkpoint()).checkpoint()
+    parts = narrow.select("value", "component").distinct()
     sides = parts.withColumnRenamed("component", "ca").join(
-        parts.withColumnRenamed("component", "cb"), where).where("ca < cb")
-    across = (sides.join(placed.select(*where, F.col("component").alias("ca"), F.col("set_key").alias("a")), [*where, "ca"])
-              .join(placed.select(*where, F.col("component").alias("cb"), F.col("set_key").alias("b")), [*where, "cb"])
+        parts.withColumnRenamed("component", "cb"), "value").where("ca < cb")
+    across = (sides.join(narrow.select("value", F.col("component").alias("ca"), F.col("set_id").alias("a")), ["value", "ca"])
+              .join(narrow.select("value", F.col("component").alias("cb"), F.col("set_id").alias("b")), ["value", "cb"])
               .select("a", "b").distinct())
     more = confirmed(across).checkpoint()
     if not more.isEmpty():
         found = components(links.unionByName(more))
 
-    grouped = (rows.join(found, rows["set_key"] == found["node"], "left")
-               .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key"))))
+    placed = (sets.select("set_key", "set_id").join(found, sets["set_id"] == found["node"], "left")
+              .select("set_key", F.coalesce("component", "set_id").alias("component")))
+    grouped = rows.drop("signature").join(placed, "set_key", "left")
     ids = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(ids, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key").select(

@@ -117,13 +117,14 @@ def repeated_spans(stretches: list[bytes], owners: np.ndarray, length: int) -> t
 
 
 def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """``text_key`` and ``anchors``: the anchors that another text has as well.
+    """``text_hash`` and ``anchors``: the anchors that a text with another hash has as well.
 
     An anchor that several texts of one batch have is sent on once; the others are
     marked as known and dealt out by their text.
     """
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch.drop_duplicates("text_hash")
             found = [np.unique(anchored_runs(text, length)[1]) for text in batch["text"]]
             row = np.repeat(np.arange(len(batch)), [len(a) for a in found])
             if not len(row):
@@ -132,21 +133,22 @@ def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
             order = np.argsort(anchor, kind="stable")
             anchor, row = anchor[order], row[order]
             again = np.concatenate([[False], anchor[1:] == anchor[:-1]])
-            yield pd.DataFrame({
+            posts = pd.DataFrame({
                 "dealt_by": np.where(again, anchor ^ (row + 1), anchor), "anchor": anchor,
-                "text_id": batch["text_id"].to_numpy()[row], "known": again | np.append(again[1:], False)})
+                "text_hash": batch["text_hash"].to_numpy()[row], "known": again | np.append(again[1:], False)})
+            yield posts.iloc[np.argsort(row, kind="stable")]  # a text's posts together take less room in a shuffle
 
-    posts = texts.select("text_id", "text").mapInPandas(find, "dealt_by long, anchor long, text_id long, known boolean")
-    same = Window.partitionBy("dealt_by").orderBy("text_id")
-    other = F.lag("text_id").over(same).isNotNull() | F.lead("text_id").over(same).isNotNull()
+    posts = texts.select("text_hash", "text").mapInPandas(find, "dealt_by long, anchor long, text_hash long, known boolean")
+    same = Window.partitionBy("dealt_by")
+    other = F.min("text_hash").over(same) != F.max("text_hash").over(same)
     return (posts.withColumn("shared", F.col("known") | other).where("shared")
-            .groupBy("text_id").agg(F.collect_list("anchor").alias("anchors")))
+            .groupBy("text_hash").agg(F.collect_set("anchor").alias("anchors")))
 
 
 def find_repeats(texts: DataFrame, length: int) -> DataFrame:
     """``text_id`` and ``spans``: what strings of texts with a smaller ``owner`` cover.
 
-    ``texts`` has ``text_id``, ``owner`` (long) and ``text`` (binary), each text once.
+    ``texts`` has ``text_id``, ``owner`` (long), ``text`` (binary) and ``anchors``.
     """
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -190,9 +192,7 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
         if held:
             yield compare(pd.concat(held, ignore_index=True))
 
-    shared = _shared_anchors(texts, length)
-    return (texts.join(shared, "text_id").select("text_id", "owner", "text", "anchors")
-            .mapInPandas(stretches, "anchor long, text_id long, owner long, start long, stop long, stretch binary")
+    return (texts.mapInPandas(stretches, "anchor long, text_id long, owner long, start long, stop long, stretch binary")
             .repartition("anchor").sortWithinPartitions("anchor")
             .mapInPandas(by_anchor, "text_id long, start long, stop long")
             .groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
@@ -240,18 +240,23 @@ def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = F
     an empty result.
     """
     work_root(docs.sparkSession)
-    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "_text", "_key", "_owner")
-    keyed = docs.withColumn("_text", F.coalesce("text", F.lit("")).cast("binary")).withColumns({
-        "_owner": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), "_key": F.md5("_text")})
-    firsts = (keyed.groupBy("_key").agg(F.min("_owner").alias("_first"))
-              .withColumn("_text_id", F.monotonically_increasing_id()).checkpoint())
-    texts = keyed.join(firsts, "_key")
+    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    keyed = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"),
+                        text.alias("text"), F.md5(text).alias("text_key"))
+    owner = F.coalesce(F.col("row.doc_id").cast("long"), F.lit(LAST_ID))
+    firsts = (keyed.groupBy("text_key", F.xxhash64("text").alias("text_hash")).agg(F.min(owner).alias("first"))
+              .withColumn("text_id", F.monotonically_increasing_id()).checkpoint())
+    shared = _shared_anchors(keyed.select("text", F.xxhash64("text").alias("text_hash")), length)
+    # Both joins of the texts have the same columns and key, so the texts are shuffled once.
     spans = find_repeats(
-        texts.where("_owner = _first").select(F.col("_text_id").alias("text_id"), F.col("_owner").alias("owner"),
-                                              F.col("_text").alias("text")), length)
-    all_of_it = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.octet_length("_text").cast("long").alias("stop")))
-    copy = (F.col("_owner") > F.col("_first")) & (F.octet_length("_text") >= length)
-    return (texts.join(spans.withColumnRenamed("text_id", "_text_id"), "_text_id", "left")
-            .withColumn("_cut", _cutter(whole_characters)("_text", F.when(copy, all_of_it).otherwise(F.col("spans"))))
-            .select(*[docs[c] for c in docs.columns], F.octet_length("_text").cast("long").alias("n_bytes"),
-                    "_cut.n_removed", "_cut.n_spans", "_cut.kept"))
+        keyed.join(firsts.join(shared, "text_hash").drop("text_hash"), "text_key").where(owner == F.col("first"))
+        .withColumn("owner", owner), length)
+    found = firsts.join(spans, "text_id", "left").select("text_key", "first", "spans")
+    size = F.octet_length("text").cast("long")
+    copy = (owner > F.col("first")) & (size >= length)
+    all_of_it = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("stop")))
+    return (keyed.join(found, "text_key")
+            .withColumn("cut", _cutter(whole_characters)("text", F.when(copy, all_of_it).otherwise(F.col("spans"))))
+            .select(*[F.col("text").cast("string").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns],
+                    size.alias("n_bytes"), "cut.n_removed", "cut.n_spans", "cut.kept"))
