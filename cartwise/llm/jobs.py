@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import language, near_duplicates, neighbours, packing, repeats, sharding, top_k
+from cartwise.llm import language, mixing, near_duplicates, neighbours, packing, repeats, sharding, suffix_model, top_k
 from cartwise.sources.tables import read_table
 
 SHARDS = 8
+#: Wanted shares of tokens by what the labels say about a document.
+MIX = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
 
 
 def vocabulary(name: str) -> str:
@@ -57,3 +59,21 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth vector."""
     return neighbours.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all documents by a suffix tree, learned from six of seven folds."""
+    return suffix_model.score_texts(read_table(spark, folder, "documents"), language.held_out(F.col("doc_id"), 7, 2))
+
+
+def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts of the labelled documents with their domain: ``toxic``, ``poor`` or ``good``."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    labels = read_table(spark, folder, "labels").select("doc_id", domain.alias("domain"))
+    return read_table(spark, folder, "documents").join(labels, "doc_id").select("text", "domain")
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to take every document for a corpus of mostly good text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return mixing.mix_documents(docs, labelled_documents(spark, folder), MIX).drop("text")

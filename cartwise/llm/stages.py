@@ -7,9 +7,10 @@ but the last returns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwise.llm import language, packing
-from cartwise.llm.jobs import vocabulary
+from cartwise.llm import language, mixing, near_duplicates, packing, repeats
+from cartwise.llm.jobs import MIX, labelled_documents, vocabulary
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -18,6 +19,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where((found["lang_pred"] != language.UNKNOWN) & (found["score"] >= 0.5)).select(docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near duplicates."""
+    dropped = near_duplicates.find_near_duplicates(docs).where("not kept").select("doc_id", "text_key")
+    key = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+    return docs.withColumn("text_key", key).join(dropped, ["doc_id", "text_key"], "left_anti").select(docs.columns)
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of 50 bytes or more that an earlier document has; drop documents with nothing left."""
+    cut = repeats.remove_repeats(docs, whole_characters=True).where("n_removed = 0 or n_removed < n_bytes")
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
+    return cut.withColumn("text", text).withColumn(
+        "n_chars", F.when(F.col("n_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
+    ).select(docs.columns)
+
+
+def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take each document as often as the target mix asks for."""
+    mixed = mixing.mix_documents(docs, labelled_documents(spark, sf_dir), MIX).where("copies > 0")
+    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+
+
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of all documents and their places in training sequences of 1024 ids."""
     return packing.pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"))

@@ -12,6 +12,9 @@ from cartwise.sources.tables import read_table
 
 STAGES = [
     ("identify languages", stages.keep_known_languages),
+    ("drop near duplicates", stages.drop_near_duplicates),
+    ("cut repeated passages", stages.cut_repeats),
+    ("mix to target weights", stages.mix_to_targets),
     ("pack into sequences", stages.pack_into_sequences),
 ]
 
