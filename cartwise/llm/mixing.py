@@ -8,6 +8,9 @@ of tokens in each domain.  Everything is DataFrame operations.
 
 from __future__ import annotations
 
+import json
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from cartwise.session import work_root
 
 LABELLED = 20_000
 WORDS = 300
-STEPS = 60
+TELLING = 2.0
+STEPS = 30
 #: Rates this close to a whole number count as that number.
 SLACK = 0.05
 
@@ -24,38 +28,42 @@ def _words(text: str = "text") -> Column:
     return F.split(F.lower(F.trim(F.coalesce(text, F.lit("")))), r"\s+")
 
 
+def _constant(values: list, kind: str) -> Column:
+    """Nested lists as one constant column."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def learn_domains(labelled: DataFrame) -> tuple[list[str], list[float], dict[str, list[float]]]:
-    """Domains, log shares of documents, and log odds of the most telling words in each.
+    """Domains, their evidence without any telling word, and what each telling word adds.
 
     ``labelled`` has ``text`` and ``domain``.  At most ``LABELLED`` rows are used, the
-    first in the order of a hash of their text.
+    first in the order of a hash of their text.  A word is telling if some domain's
+    documents have it at least ``TELLING`` times as often as documents do on average.
     """
     sample = (labelled.where("domain is not null").select("domain", "text").orderBy(F.xxhash64("text"), "domain")
               .limit(LABELLED).select("domain", F.array_distinct(_words()).alias("words")).checkpoint())
     sizes = dict(sorted(map(tuple, sample.groupBy("domain").count().collect())))
     domains, total = list(sizes), sum(sizes.values())
+    if not domains:
+        return [], [], {}
     found = sample.select("domain", F.explode("words").alias("word")).groupBy("word").agg(
         *[F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)])
-    everywhere = sum((F.col(f"n{i}") for i in range(len(domains))), F.lit(0))
-    odds = [F.log((F.col(f"n{i}") + 0.5) / (sizes[d] + 1) / ((everywhere + 0.5) / (total + 1))) for i, d in enumerate(domains)]
-    telling = sum((F.col(f"n{i}") * odd for i, odd in enumerate(odds)), F.lit(0.0))
-    best = found.select("word", *[odd.alias(f"o{i}") for i, odd in enumerate(odds)], telling.alias("gain")).orderBy(
-        F.desc("gain"), "word").limit(WORDS).collect()
-    shares = [float(n) for n in sizes.values()]
-    return domains, [share / total for share in shares], {row["word"]: [float(row[f"o{i}"]) for i in range(len(domains))] for row in best}
-
-
-def domain_chances(domains: int, shares: list[float], odds: dict[str, list[float]]) -> Column:
-    """Relative probabilities of the domains, given the telling words in ``words``."""
-    known = F.array(*[F.lit(word) for word in odds])
-    table = F.array(*[F.array(*[F.lit(x) for x in row]) for row in odds.values()])
+    counts = [F.col(f"n{i}") for i in range(len(domains))]
+    excess = F.greatest(*[n - TELLING * sizes[d] / total * sum(counts) for n, d in zip(counts, domains)], F.lit(0.0))
+    best = found.withColumn("excess", excess).where("excess > 0").orderBy(F.desc("excess"), "word").limit(WORDS).collect()
+    shares = {row["word"]: [(row[f"n{i}"] + 0.1) / (sizes[d] + 0.2) for i, d in enumerate(domains)] for row in best}
+    without = [math.log(sizes[d] / total) + sum(math.log(1 - share[i]) for share in shares.values())
+               for i, d in enumerate(domains)]
+    return domains, without, {word: [math.log(p / (1 - p)) for p in share] for word, share in shares.items()}
+
+
+def domain_chances(without: list[float], telling: dict[str, list[float]]) -> Column:
+    """Relative probabilities of the domains, given the document's ``words``."""
+    known = _constant(list(telling), "array<string>")
+    table = _constant(list(telling.values()), "array<array<double>>")
     hits = F.transform(F.array_intersect("words", known), lambda word: F.get(table, F.array_position(known, word).cast("int") - 1))
-
-    def evidence(domain: int) -> Column:
-        return F.aggregate(hits, F.lit(0.0), lambda total, row: total + row[domain])
-
-    sums = [F.log(F.lit(shares[domain])) + evidence(domain) for domain in range(domains)]
-    return F.transform(F.array(F.array(*sums)), lambda all_: F.transform(all_, lambda x: F.exp(x - F.array_max(all_))))[0]
+    sums = F.aggregate(hits, _constant(without, "array<double>"), lambda total, row: F.zip_with(total, row, lambda a, b: a + b))
+    return F.transform(F.array(sums), lambda all_: F.transform(all_, lambda x: F.exp(x - F.array_max(all_))))[0]
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
@@ -74,14 +82,14 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     """
     work_root(docs.sparkSession)
     docs = docs.drop("tokens", "chances", "rate", "copies")
-    domains, shares, odds = learn_domains(labelled)
+    domains, without, telling = learn_domains(labelled)
     tokens = F.size(F.filter("words", lambda word: word != "")).cast("long")
     if not domains:
         return docs.withColumn("words", _words()).select(
             *docs.columns, tokens.alias("tokens"), F.lit(None).cast("map<string,double>").alias("chances"),
             F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
     found = (docs.withColumn("words", _words()).withColumns({
-        "tokens": tokens, "chances": domain_chances(len(domains), shares, odds)}).drop("words"))
+        "tokens": tokens, "chances": domain_chances(without, telling)}).drop("words"))
     total = F.aggregate("chances", F.lit(0.0), lambda a, b: a + b)
     found = found.withColumn("chances", F.transform("chances", lambda x: F.round(x / total, 2)))
 
@@ -92,7 +100,7 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     def rate() -> Column:
         if not steps:
             return F.lit(1.0)
-        moves = F.array(*[F.array(*map(F.lit, step)) for step in steps])
+        moves = _constant(steps, "array<array<double>>")
         dot = lambda move: F.aggregate(F.zip_with("chances", move, lambda p, g: p * g), F.lit(0.0), lambda a, b: a + b)
         return F.aggregate(moves, F.lit(1.0), lambda r, move: F.greatest(F.lit(0.0), r - dot(move)))
 
@@ -106,7 +114,7 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     now = have
     for _ in range(STEPS):
         step = [(x - w * whole) / h if h else 0.0 for x, w, h in zip(now, wanted, have)]
-        if max(map(abs, step)) < 1e-4:
+        if max(map(abs, step)) < 1e-3:
             break
         steps.append(step)
         now = expected()
