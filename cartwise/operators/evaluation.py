@@ -111,12 +111,11 @@ def popularity_lists(users: DataFrame, popularity: DataFrame, purchases: DataFra
     top = popularity.orderBy(F.col("popularity").desc(), F.col("product_id").asc()).limit(depth)
     ranked = top.select("product_id", F.row_number().over(
         Window.orderBy(F.col("popularity").desc(), F.col("product_id").asc())).alias("slot"))
-    ranked_side = F.broadcast(ranked) if depth <= 100_000 else ranked
-    skips = (owned.join(ranked_side, "product_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("s")))
+    skips = (owned.join(ranked, "product_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("s")))
     reach = (u.join(skips, "user_id", "left")
              .select("user_id", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("s", F.lit(0))))
                      .alias("slot")))
-    rows = reach.join(ranked_side, "slot").join(owned, ["user_id", "product_id"], "left_anti")
+    rows = reach.join(ranked, "slot").join(owned, ["user_id", "product_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy("slot")
     return (rows.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
             .select("user_id", "pos", "product_id"))

@@ -161,10 +161,16 @@ def offline_blend(user_type, context, session, content) -> F.Column:
     return round_half_up(clip01(raw), 4)
 
 
-def one_hot_levels(train: DataFrame, column: str, prefix: str) -> list[tuple[str, str]]:
-    """Fitted one-hot levels of ``column`` from train: every sorted level but
-    the first.  Levels are a small set (actions or primary profiles)."""
-    levels = sorted(r[0] for r in train.select(column).where(F.col(column).isNotNull())
-                    .distinct().collect())
-    return [(lvl, f"{prefix}_{lvl}") for lvl in levels[1:]]
+def one_hot(rows: DataFrame, train: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the one-hot encoding of ``column`` as the map ``name``, from its level to 1.
 
+    Levels are fitted on ``train``; as usual the first in sorted order has no
+    entry, and neither have null and levels that train lacks.  A map keeps levels
+    apart that differ in case only, and any number of them.
+    """
+    levels = train.select(F.col(column).alias("_level")).where(F.col("_level").isNotNull()).distinct()
+    first = levels.agg(F.min("_level").alias("_first"))
+    fitted = levels.join(first, F.col("_level") != F.col("_first")).select("_level")
+    hot = F.when(F.col("_level").isNotNull(), F.create_map("_level", F.lit(1))).otherwise(
+        F.create_map().cast("map<string,int>"))
+    return rows.join(fitted, rows[column] == F.col("_level"), "left").withColumn(name, hot).drop("_level")

@@ -44,7 +44,7 @@ def valid_requests(requests: DataFrame) -> DataFrame:
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
     ok = F.col("n").isNull() | F.col("n").between(1, MAX_ITEMS)
-    return requests.where(~ok).select("request_id", "n",
+    return requests.where(~ok).select("request_id", "user_id", "n", "as_of",
                                       F.lit(f"n must be between 1 and {MAX_ITEMS}").alias("reason"))
 
 

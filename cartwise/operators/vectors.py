@@ -114,9 +114,11 @@ def item_similarity(vectors: DataFrame, train_products: DataFrame) -> DataFrame:
     return pairs.where(F.col("product_a") < F.col("product_b"))
 
 
-def similar_products(edges: DataFrame, train_products: DataFrame, k: int = 5) -> DataFrame:
+def similar_products(edges: DataFrame, train_products: DataFrame, k: int = 5,
+                     offered: DataFrame | None = None) -> DataFrame:
     """Top ``k`` other train products per train seed by cosine (9 decimals),
     ties by id; zero-similarity products with the smallest ids fill short lists.
+    With ``offered`` only its products are listed as neighbours.
 
     Fillers only ever come from the ``2k`` smallest train ids: a short list
     has fewer than k positive neighbours, so at most k ids are excluded.
@@ -126,7 +128,11 @@ def similar_products(edges: DataFrame, train_products: DataFrame, k: int = 5) ->
     both = (sims.select(F.col("product_a").alias("seed_id"), F.col("product_b").alias("product_id"), "sim")
             .unionByName(sims.select(F.col("product_b").alias("seed_id"),
                                      F.col("product_a").alias("product_id"), "sim")))
-    fillers = prods.orderBy("product_id").limit(2 * k)
+    listed = prods
+    if offered is not None:
+        listed = prods.join(offered, "product_id", "left_semi")
+        both = both.join(offered, "product_id", "left_semi")
+    fillers = listed.orderBy("product_id").limit(2 * k)
     filler_rows = (prods.select(F.col("product_id").alias("seed_id"))
                    .crossJoin(F.broadcast(fillers))  # at most 2k rows
                    .where(F.col("seed_id") != F.col("product_id"))

@@ -45,6 +45,18 @@ def lookup_user_interactions(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_log(rows, ["user_id", "timestamp", "product_id", "action"])
 
 
+def lookup_product_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged interaction with the products that lie in carts now."""
+    t = Tables(spark, folder)
+    keys = t.carts.select(F.explode("current_cart.product_id").alias("product_id")).distinct()
+    return t.interactions.join(keys, "product_id", "left_semi").distinct()
+
+
+def report_rejected_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests that get no list because of the length they ask for, and why."""
+    return recommend.rejected_requests(Tables(spark, folder).requests)
+
+
 def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
     """Train/test label of every clean log row (first 80% in time order is train)."""
     return model_of(spark, folder).split.labelled.select("id", "split")
@@ -305,7 +317,8 @@ def stream_recommend_requests(spark: SparkSession, folder: str) -> DataFrame:
 def cart_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     m = model_of(spark, folder)
-    near = vectors.similar_products(m.item_similarity, m.train_products)
+    offered = m.catalog.where(F.col("stock") > 0).select("product_id")
+    near = vectors.similar_products(m.item_similarity, m.train_products, serving.neighbours_needed(t.carts), offered)
     return serving.cart_recommendations(t.carts, near, m.catalog)
 
 
