@@ -18,7 +18,7 @@ from cartwise.session import work_root
 
 LABELLED = 20_000
 WORDS = 300
-TELLING = 2.0
+TELLING = 1.5
 STEPS = 30
 #: Rates this close to a whole number count as that number.
 SLACK = 0.05
