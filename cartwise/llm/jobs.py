@@ -67,10 +67,15 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Texts of the labelled documents with their domain: ``toxic``, ``poor`` or ``good``."""
+    """Texts of labelled documents with their domain: ``toxic``, ``poor`` or ``good``.
+
+    No more labels are taken than the classifier learns from, so they can be sent
+    to every task instead of shuffling the texts.
+    """
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
-    labels = read_table(spark, folder, "labels").select("doc_id", domain.alias("domain"))
-    return read_table(spark, folder, "documents").join(labels, "doc_id").select("text", "domain")
+    labels = (read_table(spark, folder, "labels").select("doc_id", domain.alias("domain"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(mixing.LABELLED))
+    return read_table(spark, folder, "documents").join(F.broadcast(labels), "doc_id").select("text", "domain")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
