@@ -10,4 +10,4 @@ Every operator is a function from DataFrames to DataFrames built on Spark's
 own expressions, so Catalyst can prune, push down and plan the whole job.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

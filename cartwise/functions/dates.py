@@ -34,11 +34,21 @@ def urgency(days_left: Column) -> Column:
     return expr.otherwise(F.lit(URGENCY_LONG_LIFE))
 
 
+def utc_date(ts: Column) -> Column:
+    """UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """UTC hour of day of a timestamp, whatever the session's time zone."""
+    return F.pmod(F.floor(F.unix_seconds(ts) / 3_600), F.lit(24)).cast("int")
+
+
 def season_of(ts: Column) -> Column:
-    """Season name from the month of a timestamp (session time zone)."""
-    m = F.month(ts)
+    """Season name from the UTC month of a timestamp; null without one."""
+    m = F.month(utc_date(ts))
     expr = None
     for name, months in SEASON_MONTHS.items():
         cond = m.isin(*months)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr.otherwise(F.lit("autumn"))
+    return expr.when(m.isNotNull(), F.lit("autumn"))

@@ -25,8 +25,7 @@ from pyspark.sql.window import Window
 from cartwise.functions.cleaning import primary_profile
 from cartwise.functions.scores import (SERVING_CONTENT_WEIGHTS, SERVING_SESSION_WEIGHTS,
                                        action_score, clip01, context_score, live_action_score)
-from cartwise.functions.dates import parse_expiry, urgency
-from cartwise.operators.catalog import as_of_date
+from cartwise.functions.dates import parse_expiry, urgency, utc_date
 from cartwise.operators.features import lookup_context
 from cartwise.operators.ranking import MAX_ITEMS, diversify
 
@@ -79,7 +78,7 @@ def with_context(typed: DataFrame, defaults: DataFrame) -> DataFrame:
     return (typed.crossJoin(F.broadcast(defaults))  # one-row table
             .withColumn("ctx_hour", F.coalesce(F.col("hour"), F.col("default_hour")).cast("int"))
             .withColumn("ctx_season", F.coalesce(F.lower("season"), F.col("default_season")))
-            .withColumn("as_of_date", as_of_date(F.col("as_of")))
+            .withColumn("as_of_date", utc_date(F.col("as_of")))
             .drop("default_hour", "default_season"))
 
 
@@ -103,7 +102,7 @@ def request_dates(requests: DataFrame) -> DataFrame:
 
 def eligible_candidates(typed: DataFrame, catalog: DataFrame, purchases: DataFrame) -> DataFrame:
     """(request_id, product_id) pairs a valid request may be recommended."""
-    r = typed.withColumn("as_of_date", as_of_date(F.col("as_of")))
+    r = typed.withColumn("as_of_date", utc_date(F.col("as_of")))
     cands = candidates_by_date(catalog, request_dates(r))
     pairs = r.select("request_id", "user_id", "user_type", "as_of_date").join(cands, "as_of_date")
     bought = purchases.select("user_id", "product_id", F.lit(True).alias("_b"))

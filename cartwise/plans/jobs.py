@@ -220,15 +220,13 @@ def forbidden_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_diet_rule(spark: SparkSession, folder: str, profile: str = "Low sodium diet",
                      keywords: tuple[str, ...] = ("sel", "sodium", "salt", "sels")) -> DataFrame:
-    """Add or replace one diet profile in the rules table and write it back.
+    """Add or replace one diet profile in the folder's ``diet_rules`` and write the result.
 
-    The rules table lives in the shared work folder, seeded from the input
-    folder's ``diet_rules`` the first time.
+    The updated table lives in the shared work folder and replaces the one of the run before.
     """
     t = Tables(spark, folder)
     path = job_folder(spark, "diet_rules", folder) + "/table"
-    current = spark.read.parquet(path) if stores._exists(spark, path) else t.diet_rules
-    updated = health.upsert_profile(current, t.term_synonyms, profile, list(keywords))
+    updated = health.upsert_profile(t.diet_rules, t.term_synonyms, profile, list(keywords))
     return stores.replace_rules_profile(spark, path, updated)
 
 
@@ -256,23 +254,25 @@ def export_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_interaction_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate API bodies, append accepted rows to the log table, quarantine the rest."""
+    """Validate API bodies, append accepted rows to the log table, quarantine the rest.
+
+    Both tables keep what earlier runs wrote, and a post is added once only.
+    Returns the log's rows of the posts that the folder holds now.
+    """
     t = Tables(spark, folder)
     out = job_folder(spark, "ingest", folder)
-    validated = posts.validate_posts(t.interaction_posts)
-    base = posts.log_id_base(t.interactions)
-    accepted = (validated.crossJoin(F.broadcast(base))  # one-row table
-                .transform(lambda df: posts.accepted_interactions(df, F.col("id_base"))))
-    accepted.write.mode("overwrite").parquet(f"{out}/log")
-    posts.rejected_posts(validated).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/log")
+    validated = posts.validate_posts(t.interaction_posts.dropDuplicates(["post_id"]))
+    base = posts.last_id(t.interactions, posts.ingested_posts(spark, f"{out}/log"))
+    stores.append_new(spark, f"{out}/log", posts.accepted_interactions(validated, base), "post_id")
+    stores.append_new(spark, f"{out}/quarantine", posts.rejected_posts(validated), "post_id")
+    return posts.ingested_posts(spark, f"{out}/log").join(t.interaction_posts, "post_id", "left_semi")
 
 
 def stream_ingest_interaction_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming ingestion of the posts folder; resumes from its checkpoint."""
     t = Tables(spark, folder)
     out = job_folder(spark, "ingest_stream", folder)
-    base = int(posts.log_id_base(t.interactions).first()["id_base"])
+    base = posts.last_id(t.interactions, posts.ingested_posts(spark, f"{out}/log"))
     ingest.run_ingest_stream(spark, f"{folder.rstrip('/')}/interaction_posts.parquet", base, out)
     return ingest.ingested_log(spark, out)
 

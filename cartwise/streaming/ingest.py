@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwise.session import stream_source
 
-from cartwise.sources.posts import OUTPUT_COLUMNS, accepted_interactions, rejected_posts, validate_posts
+from cartwise.sources.posts import accepted_interactions, ingested_posts, rejected_posts, validate_posts
 
 
 def _write_batch(df: DataFrame, path: str) -> None:
@@ -29,7 +29,8 @@ def run_ingest_stream(spark: SparkSession, posts_path: str, id_base: int, out_di
     """Process every post available under ``posts_path`` and stop.
 
     ``out_dir`` receives ``log/``, ``quarantine/`` and ``checkpoint/``.
-    Calling it again resumes from the checkpoint.
+    Calling it again resumes from the checkpoint; ``id_base`` must then be at least
+    the largest id given before.
     """
     reader, source = stream_source(spark, posts_path)
     stream = reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
@@ -52,5 +53,4 @@ def run_ingest_stream(spark: SparkSession, posts_path: str, id_base: int, out_di
 
 def ingested_log(spark: SparkSession, out_dir: str) -> DataFrame:
     """Accepted posts written by the stream, one row per post."""
-    log = spark.read.parquet(f"{out_dir}/log")
-    return log.dropDuplicates(["post_id"]).select(*OUTPUT_COLUMNS)
+    return ingested_posts(spark, f"{out_dir}/log").dropDuplicates(["post_id"])
