@@ -11,12 +11,13 @@ stands.
    suffixes part, by increasing length of their common prefix, and stops at the
    minimum length.  Suffixes that have not parted by then repeat each other.
 
-Equal texts, and equal stretches of one batch, are compared once.
+Equal texts and equal stretches are compared once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,12 +30,15 @@ from cartwise.session import work_root
 GRAM = 16
 LAST_ID = 2**63 - 1
 BLOCK_BYTES = 4_000_000
+SORTED_BYTES = 200_000
+ROWS_AT_ONCE = 100_000
 
 
 def anchored_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Runs of ``length``-byte strings with one anchor: where each run starts, and the anchors.
 
-    One more start is added: the number of such strings in the text.
+    One more start is added: the number of such strings in the text.  Anchors have 48
+    bits, as shuffles compress what is left zero; a chance match only costs a comparison.
     """
     count = len(text) - length + 1
     if count < 1:
@@ -49,14 +53,14 @@ def anchored_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
         least = np.minimum(least[:-step], least[step:])
         width += step
     starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    return np.append(starts, count), mix(least[starts]).view(np.int64)
+    return np.append(starts, count), (mix(least[starts]) >> np.uint64(16)).view(np.int64)
 
 
-def suffix_order(text: np.ndarray, left: np.ndarray) -> np.ndarray:
-    """Suffixes in order, each ending at its separator; equal ones by position.
+def suffix_order(text: np.ndarray, left: np.ndarray, length: int) -> np.ndarray:
+    """Suffixes in the order of at least their first ``length`` bytes, each ending at its separator.
 
     ``left``: bytes before the separator.  Ranks by the first 7 bytes are doubled
-    in length until they cover the longest stretch.
+    in length until they reach that far.
     """
     n, known = len(text), 7
     padded = np.concatenate([text, np.zeros(8, np.uint8)]).tobytes()
@@ -65,8 +69,8 @@ def suffix_order(text: np.ndarray, left: np.ndarray) -> np.ndarray:
     key = np.ndarray(n, ">u8", padded, strides=(1,)).astype(np.uint64) >> np.minimum(beyond, np.uint64(63))
     key = np.where(whole > 0, key << (beyond - np.uint64(8)) % np.uint64(64) << np.uint64(3) | whole, np.uint64(0))
     while True:
-        order = np.argsort(key, kind="stable")
-        if known > left.max():
+        order = np.argsort(key)
+        if known > length:
             return order
         key = key[order]
         rank = np.empty(n, np.uint64)
@@ -103,7 +107,7 @@ def repeated_spans(stretches: list[bytes], owners: np.ndarray, length: int) -> t
     text = np.frombuffer(b"\0".join(stretches) + b"\0", np.uint8)
     left = np.repeat(ends - 1, sizes) - np.arange(len(text))
     symbols = np.where(left > 0, text.astype(np.uint16) + np.uint16(1), np.uint16(0))
-    order = suffix_order(text, left)
+    order = suffix_order(text, left, length)
     groups = np.flatnonzero(parted(symbols, order, length))
     owner = np.where(left >= length, np.repeat(owners, sizes), LAST_ID)[order]
     smallest = np.repeat(np.minimum.reduceat(owner, groups), np.diff(np.append(groups, len(order))))
@@ -133,16 +137,17 @@ def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
             order = np.argsort(anchor, kind="stable")
             anchor, row = anchor[order], row[order]
             again = np.concatenate([[False], anchor[1:] == anchor[:-1]])
+            salt = np.where(again, row + 1, 0)
             posts = pd.DataFrame({
-                "dealt_by": np.where(again, anchor ^ (row + 1), anchor), "anchor": anchor,
-                "text_hash": batch["text_hash"].to_numpy()[row], "known": again | np.append(again[1:], False)})
+                "dealt_by": anchor ^ salt, "salt": salt, "known": again | np.append(again[1:], False),
+                "text_hash": batch["text_hash"].to_numpy()[row]})
             yield posts.iloc[np.argsort(row, kind="stable")]  # a text's posts together take less room in a shuffle
 
-    posts = texts.select("text_hash", "text").mapInPandas(find, "dealt_by long, anchor long, text_hash long, known boolean")
+    posts = texts.select("text_hash", "text").mapInPandas(find, "dealt_by long, salt long, known boolean, text_hash long")
     same = Window.partitionBy("dealt_by")
     other = F.min("text_hash").over(same) != F.max("text_hash").over(same)
     return (posts.withColumn("shared", F.col("known") | other).where("shared")
-            .groupBy("text_hash").agg(F.collect_set("anchor").alias("anchors")))
+            .groupBy("text_hash").agg(F.collect_set(F.col("dealt_by").bitwiseXOR(F.col("salt"))).alias("anchors")))
 
 
 def find_repeats(texts: DataFrame, length: int) -> DataFrame:
@@ -150,50 +155,65 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
 
     ``texts`` has ``text_id``, ``owner`` (long), ``text`` (binary) and ``anchors``.
     """
+    columns = ["anchor", "text_id", "owner", "start", "stop", "stretch"]
+
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen, out = {}, []
             batch = batch.sort_values("owner")
             for text_id, owner, text, anchors in zip(batch["text_id"], batch["owner"], batch["text"], batch["anchors"]):
                 starts, own = anchored_runs(text, length)
+                repeats: list[list[int]] = []
                 for i in np.flatnonzero(np.isin(own, anchors)):
                     start, stop = int(starts[i]), int(starts[i + 1]) + length - 1
                     stretch = text[start:stop]
-                    if seen.setdefault(stretch, owner) < owner:
-                        out.append((own[i] ^ text_id, text_id, owner, start, stop, None))
-                    else:
+                    if seen.setdefault(stretch, owner) >= owner:
                         out.append((own[i], text_id, owner, start, stop, stretch))
-            yield pd.DataFrame(out, columns=["anchor", "text_id", "owner", "start", "stop", "stretch"])
-
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        done = block["stretch"].isna()
-        rest = block[~done]
-        spans = [block.loc[done, ["text_id", "start", "stop"]]]
-        if len(rest):
-            number, start, stop = repeated_spans(rest["stretch"].tolist(), rest["owner"].to_numpy(), length)
-            begin = rest["start"].to_numpy()[number]
-            spans.append(pd.DataFrame({"text_id": rest["text_id"].to_numpy()[number],
-                                       "start": begin + start, "stop": begin + stop}))
-        return pd.concat(spans)
+                    elif repeats and start <= repeats[-1][1]:
+                        repeats[-1][1] = stop
+                    else:
+                        repeats.append([start, stop])
+                out += [(text_id, text_id, owner, *span, None) for span in repeats]
+                if len(out) > ROWS_AT_ONCE:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+            yield pd.DataFrame(out, columns=columns)
+
+    def compare(block: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        """Spans in stretches in order of their anchor; parts that fit a processor's cache sort fastest."""
+        rest = block[block.duplicated("anchor", keep=False)]
+        place = np.cumsum(rest["stop"] - rest["start"]).groupby(rest["anchor"], sort=False).transform("min")
+        for _, part in rest.groupby(place // SORTED_BYTES):
+            number, start, stop = repeated_spans(part["stretch"].tolist(), part["owner"].to_numpy(), length)
+            begin = part["start"].to_numpy()[number]
+            yield pd.DataFrame({"text_id": part["text_id"].to_numpy()[number], "start": begin + start, "stop": begin + stop})
 
     def by_anchor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Rows come in order of their anchor; blocks end between two anchors."""
-        held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            size += int((batch["stop"] - batch["start"]).sum())
-            if size > BLOCK_BYTES:
-                block = pd.concat(held, ignore_index=True)
-                last = block["anchor"] == block["anchor"].iloc[-1]
-                if not last.all():
-                    yield compare(block[~last])
-                held = [block[last]]
-                size = int((held[0]["stop"] - held[0]["start"]).sum())
-        if held:
-            yield compare(pd.concat(held, ignore_index=True))
+        """Rows come in order of their anchor and owner; blocks end between two anchors.
+
+        A stretch that a smaller owner has too is a repeat as a whole and is not held.
+        """
+        held, size, limit = [], 0, BLOCK_BYTES
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+                size += int((batch["stop"] - batch["start"]).sum())
+                if size <= limit:
+                    continue
+            if not held:
+                return
+            block = pd.concat(held, ignore_index=True)
+            copies = block["stretch"].isna() | (block["owner"] > block.groupby("stretch")["owner"].transform("min"))
+            yield block.loc[copies, ["text_id", "start", "stop"]]
+            block = block[~copies]
+            ended = block["anchor"] != block["anchor"].iloc[-1] if batch is not None and len(block) else block["anchor"].notna()
+            yield from compare(block[ended])
+            held = [block[~ended]]
+            size = int((held[0]["stop"] - held[0]["start"]).sum())
+            limit = max(BLOCK_BYTES, 2 * size)
 
     return (texts.mapInPandas(stretches, "anchor long, text_id long, owner long, start long, stop long, stretch binary")
-            .repartition("anchor").sortWithinPartitions("anchor")
+            .repartition("anchor").sortWithinPartitions("anchor", "owner")
             .mapInPandas(by_anchor, "text_id long, start long, stop long")
             .groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
 
@@ -243,20 +263,29 @@ def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = F
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     text = F.coalesce("text", F.lit("")).cast("binary")
     keyed = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"),
-                        text.alias("text"), F.md5(text).alias("text_key"))
+                        text.alias("text"), F.md5(text).alias("text_key"), F.xxhash64(text).alias("text_hash"))
     owner = F.coalesce(F.col("row.doc_id").cast("long"), F.lit(LAST_ID))
-    firsts = (keyed.groupBy("text_key", F.xxhash64("text").alias("text_hash")).agg(F.min(owner).alias("first"))
+
+    def with_texts(found: DataFrame) -> DataFrame:
+        """Rows of ``keyed`` with what was found for their text.
+
+        Only the hash is a join key, as a range isn't taken for one.  So all joins
+        here deal out by it, and the texts are shuffled once.
+        """
+        key = F.col("found_key")
+        return keyed.join(found.withColumnRenamed("text_key", "found_key"), "text_hash").where(
+            F.col("text_key").between(key, key)).drop("found_key")
+
+    firsts = (keyed.groupBy("text_hash", "text_key").agg(F.min(owner).alias("first"))
               .withColumn("text_id", F.monotonically_increasing_id()).checkpoint())
-    shared = _shared_anchors(keyed.select("text", F.xxhash64("text").alias("text_hash")), length)
-    # Both joins of the texts have the same columns and key, so the texts are shuffled once.
+    shared = _shared_anchors(keyed.select("text", "text_hash"), length)
     spans = find_repeats(
-        keyed.join(firsts.join(shared, "text_hash").drop("text_hash"), "text_key").where(owner == F.col("first"))
-        .withColumn("owner", owner), length)
-    found = firsts.join(spans, "text_id", "left").select("text_key", "first", "spans")
+        with_texts(firsts.join(shared, "text_hash")).where(owner <= F.col("first")).withColumn("owner", owner), length)
+    found = firsts.join(spans, "text_id", "left").select("text_hash", "text_key", "first", "spans")
     size = F.octet_length("text").cast("long")
     copy = (owner > F.col("first")) & (size >= length)
     all_of_it = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("stop")))
-    return (keyed.join(found, "text_key")
+    return (with_texts(found)
             .withColumn("cut", _cutter(whole_characters)("text", F.when(copy, all_of_it).otherwise(F.col("spans"))))
             .select(*[F.col("text").cast("string").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns],
                     size.alias("n_bytes"), "cut.n_removed", "cut.n_spans", "cut.kept"))
