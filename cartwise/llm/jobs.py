@@ -12,7 +12,9 @@ from cartwise.sources.tables import read_table
 
 SHARDS = 8
 #: Wanted shares of tokens by what the labels say about a document.
-MIX = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
+MIX = {"good": 0.98, "poor": 0.02, "toxic": 0.0}
+#: However scarce the rest is, no good text is left out for it.
+KEPT_WHOLE = ["good"]
 
 
 def vocabulary(name: str) -> str:
@@ -81,4 +83,4 @@ def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How often to take every document for a corpus of mostly good text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return mixing.mix_documents(docs, labelled_documents(spark, folder), MIX).drop("text")
+    return mixing.mix_documents(docs, labelled_documents(spark, folder), MIX, KEPT_WHOLE).drop("text")

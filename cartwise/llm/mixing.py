@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,12 +67,15 @@ def domain_chances(without: list[float], telling: dict[str, list[float]]) -> Col
     return F.transform(F.array(sums), lambda all_: F.transform(all_, lambda x: F.exp(x - F.array_max(all_))))[0]
 
 
-def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
+                  kept_whole: Collection[str] = ()) -> DataFrame:
     """Add ``tokens``, ``chances``, ``rate`` and ``copies`` to ``docs``.
 
     ``labelled`` (``text``, ``domain``) is what to learn from.  ``targets`` has each
     domain's share of the tokens wanted; domains without one are wanted nowhere.  The
-    total is the largest that needs no document more than once.  ``chances`` maps
+    total is the largest that needs no document more than once.  If ``kept_whole``
+    names domains, only they limit the total: others that are too scarce for their
+    share fall short of it, and nothing else is left out for that.  ``chances`` maps
     domains to probabilities.  ``copies`` is the rate rounded up or down by a hash of
     ``doc_id`` and text, so that it is right on average.
 
@@ -110,10 +114,12 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
 
     have = expected()
     wanted = [targets.get(domain, 0.0) for domain in domains]
-    whole = min((h / w for h, w in zip(have, wanted) if w > 0 and h > 0), default=0.0)
+    fits = {domain: h / w for domain, h, w in zip(domains, have, wanted) if w > 0 and h > 0}
+    whole = min([fits[domain] for domain in kept_whole if domain in fits] or fits.values(), default=0.0)
+    goal = [min(h, w * whole) for h, w in zip(have, wanted)]
     now = have
     for _ in range(STEPS):
-        step = [(x - w * whole) / h if h else 0.0 for x, w, h in zip(now, wanted, have)]
+        step = [(x - g) / h if h else 0.0 for x, g, h in zip(now, goal, have)]
         if max(map(abs, step)) < 1e-3:
             break
         steps.append(step)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm import language, mixing, near_duplicates, packing, repeats
-from cartwise.llm.jobs import MIX, labelled_documents, vocabulary
+from cartwise.llm.jobs import KEPT_WHOLE, MIX, labelled_documents, vocabulary
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the target mix asks for."""
-    mixed = mixing.mix_documents(docs, labelled_documents(spark, sf_dir), MIX).where("copies > 0")
+    mixed = mixing.mix_documents(docs, labelled_documents(spark, sf_dir), MIX, KEPT_WHOLE).where("copies > 0")
     return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartwise.llm import (chat, language, mixing, near_duplicates, neighbours, packing, repeats, sharding,
+from cartwise.llm import (chat, jobs, language, mixing, near_duplicates, neighbours, packing, repeats, sharding,
                           suffix_model, top_k)
 
 SCHEMA = "doc_id long, text string, kept string"
@@ -172,3 +172,15 @@ def test_mixing_meets_its_targets(spark, none):
     labels = none.withColumn("domain", F.lit("x"))
     assert {r.rate for r in mixing.mix_documents(docs, labels, {"x": 1.0}).collect()} == {1.0}
     assert mixing.mix_documents(none, docs, {"good": 1.0}).count() == 0
+
+
+def test_scarce_domains_leave_good_text_whole(spark, tmp_path):
+    kinds = ["toxic"] * 2 + ["poor"] * 3 + ["good"] * 995
+    rows = [(i, f"{kind} " * 5 + f"w{i}", int(kind == "good"), int(kind == "toxic")) for i, kind in enumerate(kinds)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    table.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    table.select("doc_id", "quality", "toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    copies = {kind: [] for kind in kinds}
+    for row in jobs.mix_documents(spark, str(tmp_path)).collect():
+        copies[kinds[row.doc_id]].append(row.copies)
+    assert copies == {"toxic": [0] * 2, "poor": [1] * 3, "good": [1] * 995}
