@@ -1,9 +1,9 @@
 """Mix documents to target token shares of domains that are only predicted.
 
 A naive Bayes classifier, learned from a labelled table, gives each document a
-probability for every domain.  Projected gradient descent then fits nonnegative
-rates, so that documents taken at these rates are expected to have the wanted number
-of tokens in each domain.  Everything is DataFrame operations.
+probability for every domain.  Projected gradient descent then fits rates
+from 0 to 1, so that documents taken at these rates are expected to have the wanted
+number of tokens in each domain.  Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ LABELLED = 20_000
 WORDS = 300
 TELLING = 1.5
 STEPS = 30
-#: Rates this close to a whole number count as that number.
+#: Rates that miss 1 by no more than this count as 1.
 SLACK = 0.05
 
 
@@ -106,7 +106,7 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
             return F.lit(1.0)
         moves = _constant(steps, "array<array<double>>")
         dot = lambda move: F.aggregate(F.zip_with("chances", move, lambda p, g: p * g), F.lit(0.0), lambda a, b: a + b)
-        return F.aggregate(moves, F.lit(1.0), lambda r, move: F.greatest(F.lit(0.0), r - dot(move)))
+        return F.aggregate(moves, F.lit(1.0), lambda r, move: F.greatest(F.lit(0.0), F.least(F.lit(1.0), r - dot(move))))
 
     def expected() -> list[float]:
         return [x or 0.0 for x in cells.select("tokens", "chances", rate().alias("rate")).agg(
@@ -124,7 +124,7 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
             break
         steps.append(step)
         now = expected()
-    near = F.when(F.abs(F.col("rate") - F.round("rate")) <= SLACK, F.round("rate")).otherwise(F.col("rate"))
+    near = F.when(F.col("rate") >= 1 - SLACK, 1.0).otherwise(F.col("rate"))
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
     return (found.withColumn("rate", rate()).withColumn("rate", near)
             .withColumns({"copies": F.floor(F.col("rate") + chance).cast("int"),

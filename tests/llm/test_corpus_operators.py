@@ -184,3 +184,13 @@ def test_scarce_domains_leave_good_text_whole(spark, tmp_path):
     for row in jobs.mix_documents(spark, str(tmp_path)).collect():
         copies[kinds[row.doc_id]].append(row.copies)
     assert copies == {"toxic": [0] * 2, "poor": [1] * 3, "good": [1] * 995}
+
+
+def test_domains_wanted_at_a_small_rate_stay(spark):
+    rows = [(i, "spam " * 5 + f"w{i}" if i % 2 else "calm " * 5 + f"w{i}", "bad" if i % 2 else "good") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    got = mixing.mix_documents(docs, docs, {"good": 0.97, "bad": 0.03}).collect()
+    bad = [r for r in got if r.domain == "bad"]
+    assert all(abs(r.rate - 0.03 / 0.97) < 0.003 for r in bad)
+    assert 15 <= sum(r.copies for r in bad) <= 50
+    assert all(r.copies == 1 for r in got if r.domain == "good")
