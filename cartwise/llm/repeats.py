@@ -6,6 +6,8 @@ stands.
 
 1. Anchors that only one text has can't belong to a repeat and are left out.
 2. Of the other texts, each stretch with one shared anchor goes to that anchor's task.
+   An anchor that very many texts have, such as one in a common line, would make too
+   large a group.  Its stretches are cut once more, by a hash of each whole string.
 3. A task sorts the suffixes of its stretches and takes their Burrows-Wheeler
    transform.  Breadth-first backward extension then finds where neighbouring
    suffixes part, by increasing length of their common prefix, and stops at the
@@ -32,6 +34,24 @@ LAST_ID = 2**63 - 1
 BLOCK_BYTES = 4_000_000
 SORTED_BYTES = 200_000
 ROWS_AT_ONCE = 100_000
+#: One in so many texts is read to find the anchors that are common.
+SAMPLED = 64
+#: Bytes of stretches in the sample from which on an anchor is common: 5 MB in all texts.
+COMMON = 80_000
+
+
+def _gram_hashes(text: bytes) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes from each place on."""
+    words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    hashes = words[:-8] * np.uint64(0x9E3779B97F4A7C15) + words[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal ``keys`` start, with the number of keys added, and a 48-bit hash of each run's key."""
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return np.append(starts, len(keys)), (mix(keys[starts]) >> np.uint64(16)).view(np.int64)
 
 
 def anchored_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,20 +60,28 @@ def anchored_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     One more start is added: the number of such strings in the text.  Anchors have 48
     bits, as shuffles compress what is left zero; a chance match only costs a comparison.
     """
-    count = len(text) - length + 1
-    if count < 1:
+    if len(text) < length:
         return np.zeros(1, np.int64), np.zeros(0, np.int64)
-    words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
-    least = words[:-8] * np.uint64(0x9E3779B97F4A7C15) + words[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
-    least = (least ^ (least >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    least ^= least >> np.uint64(32)
+    least = _gram_hashes(text)
     width, wanted = 1, length - GRAM + 1
     while width < wanted:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    return np.append(starts, count), (mix(least[starts]) >> np.uint64(16)).view(np.int64)
+    return _runs(least)
+
+
+def string_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``anchored_runs``, with a hash of all its bytes in place of a string's anchor.
+
+    So the strings of a run are all equal, and the first stands for them.
+    """
+    grams = _gram_hashes(text)
+    count = len(text) - length + 1
+    whole = np.zeros(count, np.uint64)
+    for at in [*range(0, length - GRAM, GRAM), length - GRAM]:
+        whole = mix(whole ^ grams[at:at + count])
+    return _runs(whole)
 
 
 def suffix_order(text: np.ndarray, left: np.ndarray, length: int) -> np.ndarray:
@@ -150,10 +178,27 @@ def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
             .groupBy("text_hash").agg(F.collect_set(F.col("dealt_by").bitwiseXOR(F.col("salt"))).alias("anchors")))
 
 
-def find_repeats(texts: DataFrame, length: int) -> DataFrame:
+def common_anchors(texts: DataFrame, length: int) -> set[int]:
+    """Anchors whose stretches are too many for one task, judged by a sample of ``texts`` (``text_hash``, ``text``)."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [anchored_runs(text, length) for text in batch.drop_duplicates("text_hash")["text"]]
+            if found:
+                rows = pd.DataFrame({"anchor": np.concatenate([anchors for _, anchors in found]),
+                                     "n": np.concatenate([np.diff(starts) + length - 1 for starts, _ in found])})
+                yield rows.groupby("anchor", as_index=False).sum()
+
+    rows = (texts.where(F.pmod("text_hash", F.lit(SAMPLED)) == 0).select("text_hash", "text")
+            .mapInPandas(find, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= COMMON).select("anchor").collect())
+    return {row["anchor"] for row in rows}
+
+
+def find_repeats(texts: DataFrame, length: int, common: set[int]) -> DataFrame:
     """``text_id`` and ``spans``: what strings of texts with a smaller ``owner`` cover.
 
     ``texts`` has ``text_id``, ``owner`` (long), ``text`` (binary) and ``anchors``.
+    Stretches of ``common`` anchors are dealt out string by string.
     """
     columns = ["anchor", "text_id", "owner", "start", "stop", "stretch"]
 
@@ -163,12 +208,19 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
             batch = batch.sort_values("owner")
             for text_id, owner, text, anchors in zip(batch["text_id"], batch["owner"], batch["text"], batch["anchors"]):
                 starts, own = anchored_runs(text, length)
-                repeats: list[list[int]] = []
+                runs = []
                 for i in np.flatnonzero(np.isin(own, anchors)):
                     start, stop = int(starts[i]), int(starts[i + 1]) + length - 1
-                    stretch = text[start:stop]
+                    if own[i] not in common:
+                        runs.append((own[i], start, stop, text[start:stop]))
+                        continue
+                    inner, keys = string_runs(text[start:stop], length)
+                    for key, first, after in zip(keys, (start + inner).tolist(), (start + inner[1:]).tolist()):
+                        runs.append((key, first, after + length - 1, text[first:first + length]))
+                repeats: list[list[int]] = []
+                for key, start, stop, stretch in runs:
                     if seen.setdefault(stretch, owner) >= owner:
-                        out.append((own[i], text_id, owner, start, stop, stretch))
+                        out.append((key, text_id, owner, start, stop, stretch))
                     elif repeats and start <= repeats[-1][1]:
                         repeats[-1][1] = stop
                     else:
@@ -278,9 +330,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = F
 
     firsts = (keyed.groupBy("text_hash", "text_key").agg(F.min(owner).alias("first"))
               .withColumn("text_id", F.monotonically_increasing_id()).checkpoint())
+    common = common_anchors(keyed, length)
     shared = _shared_anchors(keyed.select("text", "text_hash"), length)
     spans = find_repeats(
-        with_texts(firsts.join(shared, "text_hash")).where(owner <= F.col("first")).withColumn("owner", owner), length)
+        with_texts(firsts.join(shared, "text_hash")).where(owner <= F.col("first")).withColumn("owner", owner), length, common)
     found = firsts.join(spans, "text_id", "left").select("text_hash", "text_key", "first", "spans")
     size = F.octet_length("text").cast("long")
     copy = (owner > F.col("first")) & (size >= length)

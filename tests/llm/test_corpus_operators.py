@@ -49,8 +49,8 @@ def order(doc_id):
     return 2**63 - 1 if doc_id is None else doc_id
 
 
-def test_repeats_equal_brute_force(docs, none):
-    rows = [(i, (text or "").encode()) for i, text, _ in texts()]
+def cut_by_brute_force(rows):
+    rows = [(i, (text or "").encode()) for i, text, *_ in rows]
     first = {}
     for i, data in rows:
         for at in range(len(data) - 49):
@@ -61,11 +61,33 @@ def test_repeats_equal_brute_force(docs, none):
         for at in range(len(data) - 49):
             covered[at:at + 50] |= first[data[at:at + 50]] < order(i)
         expected.append((order(i), int(covered.sum()), bytes(np.frombuffer(data, np.uint8)[~covered])))
+    return sorted(expected)
+
+
+def cut(docs):
     got = repeats.remove_repeats(docs).select("doc_id", "n_removed", "kept").collect()
-    assert sorted((order(r.doc_id), r.n_removed, bytes(r.kept)) for r in got) == sorted(expected)
+    return sorted((order(r.doc_id), r.n_removed, bytes(r.kept)) for r in got)
+
+
+def test_repeats_equal_brute_force(docs, none):
+    assert cut(docs) == cut_by_brute_force(texts())
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_common_lines_are_dealt_out_string_by_string(spark, docs, monkeypatch):
+    monkeypatch.setattr(repeats, "SAMPLED", 1)
+    monkeypatch.setattr(repeats, "COMMON", 1)
+    assert cut(docs) == cut_by_brute_force(texts())
+    monkeypatch.setattr(repeats, "COMMON", 20_000)
+    random.seed(3)
+    line = "This line stands in every one of these documents, each time elsewhere."
+    around = lambda: "".join(random.choices("abcdefgh ", k=60))
+    rows = [(i, around() + line + around()) for i in range(400)]
+    hashed = spark.createDataFrame([(i, text.encode()) for i, text in rows], "text_hash long, text binary")
+    assert repeats.common_anchors(hashed, 50)
+    assert cut(spark.createDataFrame(rows, "doc_id long, text string")) == cut_by_brute_force(rows)
+
+
 def test_near_duplicates_equal_brute_force(docs, none):
     sets = []
     for i, text, _ in texts():
