@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import language, mixing, near_duplicates, neighbours, packing, repeats, sharding, suffix_model, top_k
+from cartwise.llm import (exact_copies, language, mixing, near_duplicates, neighbours, packing, repeats, sharding,
+                          suffix_model, top_k)
 from cartwise.sources.tables import read_table
 
 SHARDS = 8
@@ -53,6 +54,11 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.find_near_duplicates(read_table(spark, folder, "documents")).drop("text_key")
 
 
+def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of equal texts, and whether it stays."""
+    return exact_copies.find_copies(read_table(spark, folder, "documents"))
+
+
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest integer inner products for every twentieth vector, exactly."""
     return top_k.top_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
