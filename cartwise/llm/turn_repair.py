@@ -125,16 +125,16 @@ def with_faults(turns: DataFrame) -> DataFrame:
 
     Equal rows of one turn are numbered by ``copy``.
     """
-    rows = (turns.groupBy("conv_id", "turn", F.coalesce("role", F.lit(" ")).alias("role"),
-                          F.coalesce("text", F.lit(" ")).alias("text")).agg(F.count(F.lit(1)).alias("copies"))
-            .withColumn("text_key", F.sha2("text", 256)))
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit(" ")).alias("role"),
+                        F.coalesce("text", F.lit(" ")).alias("text")).withColumn("text_key", F.sha2("text", 256))
     same = ["conv_id", "role", "text_key"]
     repeated = write_artifact(
         rows.groupBy(*same).agg(F.min(F.struct("turn")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
         .select(*[F.col(name).alias(f"_{name}") for name in same], "first"),
         f"{work_root(turns.sparkSession)}/repeated-turns-{uuid.uuid4().hex}", "rows")
+    rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
     rows = rows.join(repeated, [rows[name].eqNullSafe(repeated[f"_{name}"]) for name in same], "left").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), "copies")))
+        "copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     end = F.regexp_extract("text", rf"([^{WHITE_SPACE}])[{WHITE_SPACE}]*\z", 1)
     fault = (F.when(~F.col("text").rlike(f"[^{WHITE_SPACE}]"), BLANK)
              .when((F.col("copy") > 1) | (F.struct("turn") > F.col("first")), DUPLICATE)
@@ -146,12 +146,11 @@ def with_faults(turns: DataFrame) -> DataFrame:
         .otherwise(code))
 
 
-def in_order(rows: DataFrame) -> DataFrame:
-    """Conversations one after the other in partitions numbered by ``part``, saved.
+def in_order(rows: DataFrame, size: int) -> DataFrame:
+    """Conversations one after the other in partitions numbered by ``part``, saved.  ``size`` is that of all texts.
 
     Rows of one turn are ordered by role and the start of their text.
     """
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = max(rows.sparkSession.sparkContext.defaultParallelism, size // PARTITION + 1)
     order = ["conv_id", "turn", "role", "start", "text_key", "copy"]
     return (rows.withColumn("start", F.substring("text", 1, 64))
@@ -256,10 +255,12 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     ``edit`` (D for delete, I for insert, K for keep, R for another role), ``turn``,
     ``role``, ``new_role``, ``text``, ``fault`` and ``cost``.  Inserted rows have no turn,
     role or fault and an empty text; deleted ones have no new role.  Of equally cheap
-    edits the first in the alphabet are chosen.  A null role or text counts as one space, and rows without
-    a conversation as one conversation.  An empty table gives no rows.
+    edits the first in the alphabet are chosen.  A null role or text counts as one
+    space, and rows without a conversation as one conversation.  An empty table gives
+    no rows.
     """
-    rows = in_order(with_faults(turns))
+    size = turns.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows = in_order(with_faults(turns), size)
     ids, numbers = (rows.schema[name].dataType.simpleString() for name in ("conv_id", "turn"))
     seam = f"part int, first {ids}, last {ids}, whole boolean, head string, tail string"
     seam_schema = arrow_schema(rows, seam)
