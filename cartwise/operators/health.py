@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.functions.cleaning import strip_ws
 from cartwise.functions.text import normalize_raw, split_words, with_bigrams, word_tokens
 from cartwise.operators.vectors import HEALTH_MAX_FEATURES, SIM_DECIMALS, tfidf_fit, tfidf_transform
 
@@ -113,3 +114,17 @@ def upsert_profile(rules: DataFrame, synonyms: DataFrame, profile: str,
     new_rows = kw.select(F.lit(profile).alias("profile"), F.col("k").alias("keyword")).distinct()
     kept = rules.where(F.col("profile") != F.lit(profile)).select("profile", "keyword")
     return kept.unionByName(new_rows).distinct()
+
+
+def named_conditions(shoppers: DataFrame) -> DataFrame:
+    """``(user_id, profile)`` for every diet or allergy that a shopper names, not only the first."""
+    parts = F.transform(F.split("health_profile", "[.,]"), strip_ws)
+    return (shoppers.select(F.col("id").alias("user_id"), F.explode(F.array_distinct(parts)).alias("profile"))
+            .where(F.col("profile") != ""))
+
+
+def cart_conflicts(carts: DataFrame, shoppers: DataFrame, forbidden: DataFrame) -> DataFrame:
+    """Products in registered shoppers' carts that one of their conditions forbids, and by which rule."""
+    items = carts.select("cart_id", "user_id", F.explode(F.array_distinct("current_cart.product_id")).alias("product_id"))
+    return (items.join(named_conditions(shoppers), "user_id").join(forbidden, ["profile", "product_id"])
+            .select("cart_id", "product_id", "profile", "by_keyword", "by_similarity"))

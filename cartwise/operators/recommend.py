@@ -146,13 +146,11 @@ def context_top_lists(pool: DataFrame, keys: list[str], depth: int = MAX_ITEMS)
             .withColumn("_c", F.row_number().over(by_cat)).where(F.col("_c") <= depth).drop("_k"))
 
 
-def _scored_pairs(typed_ctx: DataFrame, cands: DataFrame, hour_aff: DataFrame,
-                  season_aff: DataFrame, user_type: int) -> DataFrame:
-    reqs = typed_ctx.where(F.col("user_type") == user_type)
-    rows = reqs.select("request_id", "user_id", "profile", "n_items", "ctx_hour", "ctx_season",
-                       "as_of_date").join(cands, "as_of_date")
-    return lookup_context(rows, hour_aff, season_aff, "ctx_hour", "ctx_season").withColumn(
-        "context", context_score(F.col("h_i"), F.col("s_i"), F.col("d_i")))
+def blended(ctx: DataFrame, weights: tuple[float, float]) -> DataFrame:
+    """``ctx`` with the weights of the personal and the context score, unless it has its own for each request."""
+    if "personal" in ctx.columns:
+        return ctx
+    return ctx.withColumns({"personal": F.lit(weights[0]), "contextual": F.lit(weights[1])})
 
 
 def train_session_shares(train: DataFrame) -> DataFrame:
@@ -168,23 +166,10 @@ def train_session_shares(train: DataFrame) -> DataFrame:
 def _session_rows(rows: DataFrame, shares: DataFrame) -> DataFrame:
     key = "request_id" if "request_id" in shares.columns else "user_id"
     rows = rows.join(shares.select(key, "product_id", "session"), [key, "product_id"], "left")
-    ws, wc = SERVING_SESSION_WEIGHTS
-    score = clip01(F.lit(ws) * F.coalesce("session", F.lit(0.0)) + F.lit(wc) * F.col("context"))
+    score = clip01(F.col("personal") * F.coalesce("session", F.lit(0.0)) + F.col("contextual") * F.col("context"))
     return rows.withColumn("score_final", score)
 
 
-def session_recommendations_exhaustive(typed_ctx: DataFrame, cands: DataFrame, hour_aff: DataFrame,
-                                       season_aff: DataFrame, forbidden: DataFrame,
-                                       shares: DataFrame) -> DataFrame:
-    """Type-2 lists scored over every (request, eligible product) pair.
-
-    The reference form of :func:`session_recommendations`, kept to check the
-    pruned plan against."""
-    rows = _scored_pairs(typed_ctx, cands, hour_aff, season_aff, 2)
-    rows = rows.join(forbidden.select("profile", "product_id"), ["profile", "product_id"], "left_anti")
-    return diversify(_session_rows(rows, shares), ["request_id"]).select(*LIST_COLUMNS)
-
-
 def session_recommendations(typed_ctx: DataFrame, cands: DataFrame, hour_aff: DataFrame,
                             season_aff: DataFrame, forbidden: DataFrame,
                             shares: DataFrame) -> DataFrame:
@@ -204,11 +189,13 @@ def session_recommendations(typed_ctx: DataFrame, cands: DataFrame, hour_aff: Da
     only on (date, profile), so they are built once per pair instead of once
     per request, and no request is ever joined with the whole catalog.
     """
-    reqs = typed_ctx.where(F.col("user_type") == 2)
+    reqs = blended(typed_ctx.where(F.col("user_type") == 2), SERVING_SESSION_WEIGHTS)
     banned = forbidden.select("profile", "product_id")
     keys = reqs.select("as_of_date", "profile").distinct()
     pool = cands.join(keys, "as_of_date").join(banned, ["profile", "product_id"], "left_anti")
     top = context_top_lists(pool, ["as_of_date", "profile"])
+    if "personal" in typed_ctx.columns:  # without context, the first products by id fill a list
+        top = top.unionByName(context_top_lists(pool.withColumn("d_i", F.lit(0.0)), ["as_of_date", "profile"]))
     from_context = (reqs.select("request_id", "as_of_date", "profile", "n_items")
                     .join(top.select("as_of_date", "profile", "product_id", "_c"), ["as_of_date", "profile"])
                     .where(F.col("_c") <= F.col("n_items")).select("request_id", "product_id"))
@@ -216,8 +203,8 @@ def session_recommendations(typed_ctx: DataFrame, cands: DataFrame, hour_aff: Da
     from_session = reqs.select("request_id", key).join(shares.select(key, "product_id"), key).select(
         "request_id", "product_id")
     pairs = from_context.unionByName(from_session).distinct()
-    rows = (pairs.join(reqs.select("request_id", "user_id", "profile", "n_items", "ctx_hour",
-                                   "ctx_season", "as_of_date"), "request_id")
+    rows = (pairs.join(reqs.select("request_id", "user_id", "profile", "n_items", "ctx_hour", "ctx_season",
+                                   "as_of_date", "personal", "contextual"), "request_id")
             .join(cands, ["as_of_date", "product_id"])
             .join(banned, ["profile", "product_id"], "left_anti"))
     rows = lookup_context(rows, hour_aff, season_aff, "ctx_hour", "ctx_season").withColumn(
@@ -226,22 +213,18 @@ def session_recommendations(typed_ctx: DataFrame, cands: DataFrame, hour_aff: Da
 
 
 def hybrid_recommendations(typed_ctx: DataFrame, cands: DataFrame, hour_aff: DataFrame,
-                           season_aff: DataFrame, forbidden: DataFrame, purchases: DataFrame,
-                           content: DataFrame) -> DataFrame:
-    """Lists for type-3 requests: ``0.4 * content + 0.6 * context``, without
-    the user's train purchases and keyword-forbidden products.
-
-    ``content(user_id, product_id, content)`` holds the non-zero content
-    scores (:func:`cartwise.operators.vectors.content_pairs`); a missing
-    pair scores 0.
+                           season_aff: DataFrame, content: DataFrame) -> DataFrame:
+    """Lists for type-3 requests: ``0.4 * content + 0.6 * context``.
+
+    ``content(request_id, product_id, content)`` holds the products that can enter each
+    list (:func:`cartwise.operators.buyer_search.shortlist`), so requests meet no others.
     """
-    rows = _scored_pairs(typed_ctx, cands, hour_aff, season_aff, 3)
-    banned = forbidden.where(F.col("by_keyword")).select("profile", "product_id")
-    rows = (rows.join(purchases.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
-            .join(banned, ["profile", "product_id"], "left_anti")
-            .join(content.select("user_id", "product_id", "content"), ["user_id", "product_id"], "left"))
-    wc, wx = SERVING_CONTENT_WEIGHTS
-    score = clip01(F.lit(wc) * F.coalesce("content", F.lit(0.0)) + F.lit(wx) * F.col("context"))
+    reqs = blended(typed_ctx.where(F.col("user_type") == 3), SERVING_CONTENT_WEIGHTS).select(
+        "request_id", "n_items", "ctx_hour", "ctx_season", "as_of_date", "personal", "contextual")
+    rows = reqs.join(content, "request_id").join(cands, ["as_of_date", "product_id"])
+    rows = lookup_context(rows, hour_aff, season_aff, "ctx_hour", "ctx_season").withColumn(
+        "context", context_score(F.col("h_i"), F.col("s_i"), F.col("d_i")))
+    score = clip01(F.col("personal") * F.col("content") + F.col("contextual") * F.col("context"))
     return diversify(rows.withColumn("score_final", score), ["request_id"]).select(*LIST_COLUMNS)
 
 

@@ -15,8 +15,9 @@ from cartwise.operators import evaluation, features, health, profiling, recommen
 from cartwise.operators.log import LOG_COLUMNS, distinct_log, timed_log
 from cartwise.plans import offline
 from cartwise.plans import serving as serve_plan
-from cartwise.plans.model import Model
-from cartwise.plans.recommending import buyer_content, recommend_lists_for, request_context
+from cartwise.plans.model import REFERENCE_AS_OF, Model, load_model, save_model
+from cartwise.plans.recommending import (buyer_shortlist, recommend_all, recommend_lists_for, recommend_with_parts,
+                                         request_context)
 from cartwise.session import job_folder
 from cartwise.sources import csv_io, posts, stores
 from cartwise.sources.tables import Tables
@@ -152,7 +153,8 @@ def content_scores(spark: SparkSession, folder: str) -> DataFrame:
     users = (t.requests.where(F.col("user_id").isNotNull()).select("user_id").distinct()
              .join(m.purchases.select("user_id").distinct(), "user_id", "left_semi"))
     pairs = users.crossJoin(m.catalog.select("product_id"))  # the output is every such pair
-    scored = pairs.join(m.content_for(users), ["user_id", "product_id"], "left")
+    content = vectors.content_pairs(m.centroids_long.join(users, "user_id", "left_semi"), m.content_vectors)
+    scored = pairs.join(content, ["user_id", "product_id"], "left")
     return scored.select("user_id", "product_id", F.coalesce("content", F.lit(0.0)).alias("score_content"))
 
 
@@ -190,7 +192,7 @@ def hybrid_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     m = model_of(spark, folder, with_rules=True)
     ctx, cands = request_context(Tables(spark, folder).requests, m)
     return recommend.hybrid_recommendations(ctx, cands, m.hour_affinity, m.season_affinity,
-                                            m.forbidden, m.purchases, buyer_content(ctx, cands, m))
+                                            buyer_shortlist(ctx, cands, m))
 
 
 def recommend_for_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,6 +201,20 @@ def recommend_for_requests(spark: SparkSession, folder: str) -> DataFrame:
     return recommend_lists_for(t.requests, model_of(spark, folder, with_rules=True))
 
 
+def recommend_requests_at_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer the archive of past requests with today's model, with the score parts behind each place."""
+    return recommend_with_parts(Tables(spark, folder).past_requests, model_of(spark, folder, with_rules=True))
+
+
+def recommend_all_shoppers(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save the model, then write ten recommendations for every registered shopper from the saved one."""
+    out = job_folder(spark, "all_shoppers", folder)
+    save_model(model_of(spark, folder, with_rules=True), out)
+    lists = recommend_all(Tables(spark, folder).shoppers, load_model(spark, out), REFERENCE_AS_OF)
+    lists.write.mode("overwrite").parquet(f"{out}/lists")
+    return spark.read.parquet(f"{out}/lists")
+
+
 def recent_session_scores(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return recommend.recent_session_scores(t.requests, _dlog(spark, folder, "user_id", "product_id", "timestamp", "action"))
@@ -218,6 +234,12 @@ def forbidden_products(spark: SparkSession, folder: str) -> DataFrame:
     return model_of(spark, folder, with_rules=True).forbidden
 
 
+def check_cart_diets(spark: SparkSession, folder: str) -> DataFrame:
+    """Warn shoppers of every product in their cart that conflicts with a diet or allergy they name."""
+    t = Tables(spark, folder)
+    return health.cart_conflicts(t.carts, t.shoppers, model_of(spark, folder, with_rules=True).forbidden)
+
+
 def upsert_diet_rule(spark: SparkSession, folder: str, profile: str = "Low sodium diet",
                      keywords: tuple[str, ...] = ("sel", "sodium", "salt", "sels")) -> DataFrame:
     """Add or replace one diet profile in the folder's ``diet_rules`` and write the result.
@@ -385,7 +407,16 @@ def baseline_list_diversity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_recommender(spark: SparkSession, folder: str) -> DataFrame:
-    return offline.evaluate_recommender(model_of(spark, folder, with_rules=True))
+    """Evaluate the recommender on held-out engagement and write the metrics as one CSV file."""
+    out = job_folder(spark, "evaluation", folder)
+    metrics = offline.evaluate_recommender(model_of(spark, folder, with_rules=True))
+    csv_io.write_csv(metrics.coalesce(1), f"{out}/metrics")
+    return csv_io.read_csv(spark, f"{out}/metrics", metrics.schema)
+
+
+def tune_blend_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare eleven mixes of personal and context score, and mark the best for browsers and buyers."""
+    return offline.tune_blend_weights(model_of(spark, folder, with_rules=True))
 
 
 # ---------------------------------------------------------------- profiling

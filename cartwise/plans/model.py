@@ -13,12 +13,13 @@ from __future__ import annotations
 import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators import catalog as cat_ops
 from cartwise.operators import features, health, vectors
-from cartwise.operators.log import SplitLog, distinct_log, timed_log, with_split
+from cartwise.operators.buyer_search import searchable_products
+from cartwise.operators.log import SplitLog, timed_log, with_split
 from cartwise.operators.recommend import train_purchases, train_session_shares
 from cartwise.session import work_root
 
@@ -42,7 +43,15 @@ def write_artifact(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def scratch_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write an intermediate table of one job (requests with their context,
+    candidate lists) so the several plans that read it start from a short scan."""
+    return write_artifact(df, f"{folder}/scratch/{uuid.uuid4().hex}", name)
+
+
 class Model:
+    """The recommender fitted to a log and a product export."""
+
     def __init__(self, interactions: DataFrame, products: DataFrame,
                  synonyms: DataFrame | None = None, rules: DataFrame | None = None,
                  as_of: str = REFERENCE_AS_OF):
@@ -57,10 +66,7 @@ class Model:
         return write_artifact(df, self._folder, name)
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
-        """Write an intermediate table of one job (requests with their
-        context, candidate lists) so the several plans that read it start
-        from a short scan."""
-        return write_artifact(df, f"{self._folder}/scratch/{uuid.uuid4().hex}", name)
+        return scratch_table(df, self._folder, name)
 
     @cached_property
     def split(self) -> SplitLog:
@@ -83,10 +89,6 @@ class Model:
     def test(self) -> DataFrame:
         return self.labelled.where(F.col("split") == "test")
 
-    @property
-    def distinct(self) -> DataFrame:
-        return distinct_log(self.interactions)
-
     @cached_property
     def catalog(self) -> DataFrame:
         return self._keep("catalog", cat_ops.build_catalog(self.interactions, self.products))
@@ -148,20 +150,15 @@ class Model:
         """Non-zero content scores of every train buyer and catalog product."""
         return self._keep("content", vectors.content_pairs(self.centroids_long, self.content_vectors))
 
-    def content_for(self, users: DataFrame, products: DataFrame | None = None) -> DataFrame:
-        """Non-zero content scores of the given users only (and, when given,
-        of the given products only): what a batch of requests needs, rather
-        than every train buyer against the whole catalog."""
-        cent = self.centroids_long.join(users.select("user_id").distinct(), "user_id", "left_semi")
-        vec = self.content_vectors
-        if products is not None:
-            vec = vec.join(products.select("product_id").distinct(), "product_id", "left_semi")
-        return self.materialize(vectors.content_pairs(cent, vec), "content")
-
     @cached_property
     def centroids(self) -> DataFrame:
-        dense = vectors.dense_vectors(self.centroids_long, self.content_vocab, key="user_id")
-        return self._keep("centroids", dense.withColumnRenamed("vec", "cvec"))
+        """Each train buyer's mean product vector as an array."""
+        return self._keep("centroids", vectors.dense_vectors(self.centroids_long, self.content_vocab, key="user_id"))
+
+    @cached_property
+    def searchable(self) -> DataFrame:
+        """Products in the blocks in which buyers' lists look for them."""
+        return self._keep("searchable", searchable_products(self.catalog, self.dense_vectors, self.forbidden))
 
     @cached_property
     def normalized(self) -> DataFrame:
@@ -195,3 +192,41 @@ class Model:
     def popularity(self) -> DataFrame:
         return features.product_popularity(self.train)
 
+
+#: What recommending reads of a model.
+SERVING_TABLES = ("catalog", "hour_affinity", "season_affinity", "train_defaults", "profiles", "purchases",
+                  "session_shares", "forbidden", "centroids", "searchable")
+
+
+class SavedModel:
+    """The tables of a saved model under the names that :class:`Model` gives them.
+
+    It answers requests like the model that was saved, without its log and without fitting.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
+        for name in SERVING_TABLES:
+            setattr(self, name, spark.read.parquet(f"{folder}/{name}"))
+
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        return scratch_table(df, self._folder, name)
+
+
+def save_model(model: Model, store: str) -> None:
+    """Write all tables that serving needs, then enter the model into the list at ``store``.
+
+    A model is entered last and by one new file, so readers never see half of one,
+    and a run that fails leaves the model before in use.
+    """
+    for name in SERVING_TABLES:
+        getattr(model, name)
+    spark = model.interactions.sparkSession
+    entry = spark.range(1).select(F.current_timestamp().alias("saved_at"), F.lit(model._folder).alias("folder"))
+    entry.coalesce(1).write.mode("append").parquet(f"{store}/models")
+
+
+def load_model(spark: SparkSession, store: str) -> SavedModel:
+    """The model that was saved last."""
+    newest = spark.read.parquet(f"{store}/models").orderBy(F.desc("saved_at")).first()
+    return SavedModel(spark, newest.folder)

@@ -5,7 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cartwise.functions.scores import clip01, context_score
 from cartwise.operators import recommend
+from cartwise.operators.features import lookup_context
+from cartwise.operators.ranking import diversify
 from cartwise.plans import jobs
 from cartwise.plans.recommending import request_context
 from cartwise.sources.tables import Tables
@@ -15,6 +18,16 @@ def _lists(df):
     return sorted(tuple(r) for r in df.select("request_id", "rank", "product_id").collect())
 
 
+def exhaustive_session_lists(ctx, cands, hour_aff, season_aff, forbidden, shares):
+    """Browser lists scored over every pair of request and eligible product."""
+    rows = lookup_context(ctx.where("user_type = 2").join(cands, "as_of_date"), hour_aff, season_aff, "ctx_hour", "ctx_season")
+    rows = (rows.join(forbidden.select("profile", "product_id"), ["profile", "product_id"], "left_anti")
+            .join(shares, ["user_id", "product_id"], "left"))
+    context = context_score(F.col("h_i"), F.col("s_i"), F.col("d_i"))
+    score = clip01(F.lit(0.4) * F.coalesce("session", F.lit(0.0)) + F.lit(0.6) * context)
+    return diversify(rows.withColumn("score_final", score), ["request_id"])
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_browser_pruning_is_exact(spark, data_root, folder):
     path = os.path.join(data_root, folder)
@@ -22,7 +35,7 @@ def test_browser_pruning_is_exact(spark, data_root, folder):
     ctx, cands = request_context(Tables(spark, path).requests, m)
     args = (ctx, cands, m.hour_affinity, m.season_affinity, m.forbidden, m.session_shares)
     pruned = recommend.session_recommendations(*args)
-    full = recommend.session_recommendations_exhaustive(*args)
+    full = exhaustive_session_lists(*args)
     assert _lists(pruned) == _lists(full)
 
 

@@ -11,6 +11,7 @@ import os
 import pandas as pd
 import pytest
 
+from cartwise.operators import buyer_search
 from cartwise.plans import jobs
 from cartwise.sources.tables import Tables
 
@@ -77,8 +78,11 @@ def _candidates(req, catalog, hours, seasons, default):
     return rows
 
 
-def test_browser_and_buyer_lists(spark, inputs):
+def test_browser_and_buyer_lists(spark, inputs, monkeypatch):
     path, catalog, reqs, train, hours, seasons, default, forb, content = inputs
+    if path.endswith("odd"):  # many small blocks, most of which can be left out
+        monkeypatch.setattr(buyer_search, "PRODUCTS", 3)
+        monkeypatch.setattr(buyer_search, "REQUESTS", 40)
     scored = train.assign(s=train["action"].map(SCORES))
     pair = scored.dropna(subset=["s"]).groupby(["user_id", "product_id"])["s"].sum()
     share = (pair / pair.groupby(level=0).transform("sum")).to_dict()
