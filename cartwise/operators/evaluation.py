@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cartwise.functions.scores import RELEVANT_ACTIONS, round_half_up
+from cartwise.operators.order_stats import global_positions
 from cartwise.operators.vectors import dot
 
 METRICS = ("precision", "recall", "f1", "ndcg", "hit_rate", "mrr")
@@ -98,22 +99,17 @@ def popularity_lists(users: DataFrame, popularity: DataFrame, purchases: DataFra
                      k: int = DEFAULT_K) -> DataFrame:
     """Most popular train products per user, skipping the user's own purchases.
 
-    A user skips at most as many entries as they bought, so the global top
-    ``k + max purchases`` list ``L`` (numbered 1..D, a bounded table) holds
-    every list.  Each user then reads only positions ``1 .. k + s`` of
-    ``L``, where ``s`` counts their purchases inside ``L``: the rows per user
-    are bounded by ``k`` plus their own purchases, never by ``D``.
+    Products are numbered by popularity once.  A user who bought ``s`` of them reads
+    positions ``1 .. k + s`` only, so the rows per user are bounded by ``k`` plus their
+    own purchases.
     """
     u = users.select("user_id").distinct()
     owned = purchases.select("user_id", "product_id").distinct().join(u, "user_id", "left_semi")
-    max_owned = owned.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    depth = k + int(max_owned)
-    top = popularity.orderBy(F.col("popularity").desc(), F.col("product_id").asc()).limit(depth)
-    ranked = top.select("product_id", F.row_number().over(
-        Window.orderBy(F.col("popularity").desc(), F.col("product_id").asc())).alias("slot"))
-    skips = (owned.join(ranked, "product_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("s")))
+    ranked = global_positions(popularity.select("product_id", "popularity"),
+                              [F.col("popularity").desc(), F.col("product_id").asc()], "slot")
+    skips = owned.groupBy("user_id").agg(F.count(F.lit(1)).alias("s"))
     reach = (u.join(skips, "user_id", "left")
-             .select("user_id", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("s", F.lit(0))))
+             .select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(k) + F.coalesce("s", F.lit(0))))
                      .alias("slot")))
     rows = reach.join(ranked, "slot").join(owned, ["user_id", "product_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy("slot")

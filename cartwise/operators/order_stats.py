@@ -1,4 +1,4 @@
-"""Exact order statistics without sorting the whole table.
+"""Exact order statistics and positions without sorting a whole table in one task.
 
 ``kth_smallest`` finds the k-th smallest value of a column by repeated
 histograms: each pass groups the rows inside the current value range into at
@@ -11,8 +11,11 @@ bucket counts ever reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from cartwise.session import work_root
 
 DEFAULT_BUCKETS = 65536
 
@@ -41,3 +44,20 @@ def kth_smallest_long(df: DataFrame, col: str, k: int, lo: int, hi: int,
         else:
             raise ValueError(f"rank {k} exceeds the number of rows")
     return lo, before
+
+
+def global_positions(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``rows`` with their position from 1 in the given ``order``, which must be total.
+
+    Rows are sorted into ranges, numbered within each, and shifted by the size of the
+    ranges before, so no task sees them all.  The ranges are saved, as a range that is
+    made again may begin elsewhere.
+    """
+    work_root(rows.sparkSession)
+    ranges = rows.orderBy(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = ranges.groupBy("_range").count().select(
+        "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.withColumn("_place", place).join(starts, "_range").select(
+        *rows.columns, (F.col("_before") + F.col("_place")).alias(name))

@@ -228,6 +228,21 @@ def hybrid_recommendations(typed_ctx: DataFrame, cands: DataFrame, hour_aff: Dat
     return diversify(rows.withColumn("score_final", score), ["request_id"]).select(*LIST_COLUMNS)
 
 
+def events_near(log: DataFrame, requests: DataFrame, hours: int) -> DataFrame:
+    """The rows of ``log`` from the ``hours`` before the first of ``requests`` until the last.
+
+    Their bounds are fixed values, so scans skip the files and row groups of other
+    times, and of a log partitioned by ``event_date`` only the days in question are read.
+    """
+    bounds = requests.agg(F.min(F.unix_micros("as_of")), F.max(F.unix_micros("as_of"))).first()
+    if bounds[0] is None:
+        return log.limit(0)
+    first, last = (F.timestamp_micros(F.lit(micros)) for micros in (bounds[0] - hours * 3_600_000_000, bounds[1]))
+    if "event_date" in log.columns:
+        log = log.where(F.col("event_date").between(utc_date(first), utc_date(last)))
+    return log.where(F.col("timestamp").between(first, last))
+
+
 def recent_session_scores(requests: DataFrame, log: DataFrame, hours: int = SESSION_HOURS) -> DataFrame:
     """Live action weights per (request, product) over ``[as_of - 24h, as_of]``.
 
@@ -241,7 +256,7 @@ def recent_session_scores(requests: DataFrame, log: DataFrame, hours: int = SESS
          .select("request_id", "user_id", "as_of",
                  (F.col("as_of") - F.expr(f"INTERVAL {hours} HOURS")).alias("lo")))
     r = r.withColumn("b_lo", F.floor(secs("lo") / 3600)).withColumn("b_hi", F.floor(secs("as_of") / 3600))
-    ev = (log.where(F.col("timestamp").isNotNull())
+    ev = (events_near(log, r, hours)
           .select("user_id", "product_id", "timestamp", live_action_score("action").alias("w"),
                   F.floor(secs("timestamp") / 3600).alias("b")))
     inner = ev.groupBy("user_id", "b", "product_id").agg(F.sum("w").alias("w"))

@@ -20,6 +20,8 @@ HEALTH_MAX_FEATURES = 200
 PROFILING_MAX_FEATURES = 15
 MIN_DF = 2
 SIM_DECIMALS = 9
+#: Rows of one term that are joined in one task.
+POSTINGS = 2000
 
 
 def content_terms(catalog: DataFrame) -> DataFrame:
@@ -99,49 +101,44 @@ def dot(a: F.Column, b: F.Column) -> F.Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def pair_similarity(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Cosine (dot product of unit vectors) of every left/right pair sharing a term."""
-    lv = left.select(F.col("product_id").alias(left_key), "term", F.col("weight").alias("wl"))
-    rv = right.select(F.col("product_id").alias(right_key), "term", F.col("weight").alias("wr"))
-    return (lv.join(rv, "term").groupBy(left_key, right_key)
-            .agg(F.sum(F.col("wl") * F.col("wr")).alias("sim")))
+def deal_postings(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``left_part`` and ``right_part``, so that they can be joined by term without hot keys.
 
+    The rows of a term are dealt into parts of about ``POSTINGS`` rows, and each part of
+    one side meets each part of the other.  A term that every product has is thus
+    spread over as many tasks as its pairs need.
+    """
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("term").agg(F.ceil(F.count(F.lit(1)) / POSTINGS).alias(name))
 
-def item_similarity(vectors: DataFrame, train_products: DataFrame) -> DataFrame:
-    """Sparse edges ``(product_a < product_b, sim)`` among train products."""
-    v = vectors.join(train_products.select("product_id").distinct(), "product_id", "left_semi")
-    pairs = pair_similarity(v, v, "product_a", "product_b")
-    return pairs.where(F.col("product_a") < F.col("product_b"))
+    sizes = F.broadcast(parts(left, "lefts").join(parts(right, "rights"), "term"))  # one row per vocabulary term
+
+    def dealt(side: DataFrame, own: str, own_parts: str, other: str, other_parts: str) -> DataFrame:
+        every = F.sequence(F.lit(0).cast("long"), F.col(other_parts) - 1)
+        return (side.join(sizes, "term").withColumn(own, F.pmod(F.xxhash64("id"), F.col(own_parts)))
+                .withColumn(other, F.explode(every)).drop("lefts", "rights"))
 
+    return (dealt(left, "left_part", "lefts", "right_part", "rights"),
+            dealt(right, "right_part", "rights", "left_part", "lefts"))
 
-def similar_products(edges: DataFrame, train_products: DataFrame, k: int = 5,
-                     offered: DataFrame | None = None) -> DataFrame:
-    """Top ``k`` other train products per train seed by cosine (9 decimals),
-    ties by id; zero-similarity products with the smallest ids fill short lists.
-    With ``offered`` only its products are listed as neighbours.
 
-    Fillers only ever come from the ``2k`` smallest train ids: a short list
-    has fewer than k positive neighbours, so at most k ids are excluded.
+def pair_similarity(left: DataFrame, right: DataFrame, left_key: str, right_key: str, name: str = "sim") -> DataFrame:
+    """Dot product of every left and right vector that share a term: the cosine if both are unit vectors.
+
+    ``left`` and ``right`` are long tables of ``left_key`` or ``right_key``, ``term`` and ``weight``.
     """
-    prods = train_products.select("product_id").distinct()
-    sims = edges.select("product_a", "product_b", F.round("sim", SIM_DECIMALS).alias("sim"))
-    both = (sims.select(F.col("product_a").alias("seed_id"), F.col("product_b").alias("product_id"), "sim")
-            .unionByName(sims.select(F.col("product_b").alias("seed_id"),
-                                     F.col("product_a").alias("product_id"), "sim")))
-    listed = prods
-    if offered is not None:
-        listed = prods.join(offered, "product_id", "left_semi")
-        both = both.join(offered, "product_id", "left_semi")
-    fillers = listed.orderBy("product_id").limit(2 * k)
-    filler_rows = (prods.select(F.col("product_id").alias("seed_id"))
-                   .crossJoin(F.broadcast(fillers))  # at most 2k rows
-                   .where(F.col("seed_id") != F.col("product_id"))
-                   .withColumn("sim", F.lit(0.0)))
-    cands = (both.unionByName(filler_rows).groupBy("seed_id", "product_id")
-             .agg(F.max("sim").alias("similarity")))
-    w = Window.partitionBy("seed_id").orderBy(F.col("similarity").desc(), F.col("product_id").asc())
-    return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("seed_id", F.col("rank").cast("int"), "product_id", "similarity"))
+    lv, rv = deal_postings(left.select(F.col(left_key).alias("id"), "term", F.col("weight").alias("wl")),
+                           right.select(F.col(right_key).alias("id"), "term", F.col("weight").alias("wr")))
+    pairs = lv.withColumnRenamed("id", left_key).join(rv.withColumnRenamed("id", right_key), ["term", "left_part", "right_part"])
+    return pairs.groupBy(left_key, right_key).agg(F.sum(F.col("wl") * F.col("wr")).alias(name))
+
+
+def item_similarity(vectors: DataFrame, train_products: DataFrame) -> DataFrame:
+    """Sparse edges ``(product_a < product_b, sim)`` among train products."""
+    v = vectors.join(train_products.select("product_id").distinct(), "product_id", "left_semi")
+    pairs = pair_similarity(v.withColumnRenamed("product_id", "product_a"), v.withColumnRenamed("product_id", "product_b"),
+                            "product_a", "product_b")
+    return pairs.where(F.col("product_a") < F.col("product_b"))
 
 
 def extend_similarity(vectors: DataFrame, catalog: DataFrame, train_products: DataFrame) -> DataFrame:
@@ -152,7 +149,8 @@ def extend_similarity(vectors: DataFrame, catalog: DataFrame, train_products: Da
     new_ids = catalog.select("product_id").join(train_ids, "product_id", "left_anti")
     new_v = vectors.join(new_ids, "product_id", "left_semi")
     train_v = vectors.join(train_ids, "product_id", "left_semi")
-    cross = pair_similarity(new_v, train_v, "new_id", "other_id")
+    cross = pair_similarity(new_v.withColumnRenamed("product_id", "new_id"),
+                            train_v.withColumnRenamed("product_id", "other_id"), "new_id", "other_id")
     selves = new_ids.select(F.col("product_id").alias("new_id"), F.col("product_id").alias("other_id"),
                             F.lit(1.0).alias("sim"))
     return selves.unionByName(cross)
@@ -169,16 +167,10 @@ def user_centroids(purchases: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def content_pairs(centroids: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``(user_id, product_id, content)`` for every pair sharing a term:
-    the dot product of the user's centroid with the product vector.
-
-    A term equi-join and a grouped sum, all in generated code; pairs that
-    share no term have content 0 and are simply absent.
-    """
-    c = centroids.select("user_id", "term", F.col("weight").alias("wu"))
-    v = vectors.select("product_id", "term", F.col("weight").alias("wp"))
-    return (c.join(v, "term").groupBy("user_id", "product_id")
-            .agg(F.sum(F.col("wu") * F.col("wp")).alias("content")))
+    """``(user_id, product_id, content)`` for every pair sharing a term: the dot
+    product of the user's centroid with the product vector.  Other pairs have
+    content 0 and are absent."""
+    return pair_similarity(centroids, vectors, "user_id", "product_id", "content")
 
 
 def top_tfidf_terms(products: DataFrame, k: int = PROFILING_MAX_FEATURES) -> DataFrame:

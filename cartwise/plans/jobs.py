@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cartwise.operators import catalog as cat_ops
 from cartwise.operators import evaluation, features, health, profiling, recommend, serving, vectors
 from cartwise.operators.log import LOG_COLUMNS, distinct_log, timed_log
+from cartwise.operators.similar import most_similar
 from cartwise.plans import offline
 from cartwise.plans import serving as serve_plan
 from cartwise.plans.model import REFERENCE_AS_OF, Model, load_model, save_model
@@ -132,8 +133,11 @@ def item_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five train products most similar to each train product."""
     m = model_of(spark, folder)
-    return vectors.similar_products(m.item_similarity, m.train_products)
+    products = m.train_products.join(m.dense_vectors, "product_id", "left").withColumn("name", F.lit(None).cast("string"))
+    found = most_similar(products.withColumn("query_id", F.col("product_id")), products, 5)
+    return found.select(F.col("query_id").alias("seed_id"), "rank", "product_id", "similarity")
 
 
 def extend_similarity(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,11 +341,8 @@ def stream_recommend_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cart_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
     m = model_of(spark, folder)
-    offered = m.catalog.where(F.col("stock") > 0).select("product_id")
-    near = vectors.similar_products(m.item_similarity, m.train_products, serving.neighbours_needed(t.carts), offered)
-    return serving.cart_recommendations(t.carts, near, m.catalog)
+    return m.materialize(serving.cart_recommendations(Tables(spark, folder).carts, m.catalog, m.dense_vectors), "carts")
 
 
 # ---------------------------------------------------------------- offline fit and evaluation

@@ -1,24 +1,74 @@
 """Cart suggestions on small made-up tables; the feature table and lookups on the sample folders."""
 
 import os
+import random
 
 import pytest
 
+from cartwise.operators import similar, vectors
 from cartwise.operators.serving import cart_recommendations
 from cartwise.plans import jobs
 
 
-def test_every_product_of_a_cart_counts(spark):
-    # Made up: products 1-7 each have one neighbour of their own, 101-107.
-    near = spark.createDataFrame([(i, 1, 100 + i, 0.5) for i in range(1, 8)],
-                                 "seed_id long, rank int, product_id long, similarity double")
-    catalog = spark.createDataFrame([(100 + i, f"name {i}", 10.0, int(i != 3)) for i in range(1, 8)],
+def unit(values):
+    return [v / sum(w * w for w in values) ** .5 for v in values]
+
+
+def made_up_catalog():
+    """Products of few names and ingredients, some without a vector, so that carts' neighbours share names."""
+    random.seed(6)
+    return {i: (f"name {random.randrange(25)}", i % 4, None if i % 11 == 0 else unit([random.choice([0, 0, 1, 2]) for _ in range(5)] + [1]))
+            for i in range(1, 121)}
+
+
+@pytest.mark.parametrize("block", [4096, 7])
+def test_carts_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(similar, "BLOCK", block)
+    products = made_up_catalog()
+    catalog = spark.createDataFrame([(i, n, 10., s) for i, (n, s, _) in products.items()],
                                     "product_id long, name string, price_da double, stock int")
-    carts = spark.createDataFrame([(1, [(i, 1) for i in range(1, 8)], None), (2, [(7, 1)], [(107,)]), (3, None, None)],
-                                  "cart_id long, current_cart array<struct<product_id long, quantity int>>, "
-                                  "purchases array<struct<product_id long>>")
-    got = {(r.cart_id, r.product_id) for r in cart_recommendations(carts, near, catalog).collect()}
-    assert got == {(1, 100 + i) for i in (1, 2, 4, 5, 6, 7)}
+    vectors = spark.createDataFrame([(i, v) for i, (_, _, v) in products.items() if v], "product_id long, vec array<double>")
+    carts = [(c, [(i, 1) for i in random.choices(range(1, 130), k=c % 9)], [(c,)] if c % 2 else None) for c in range(1, 40)]
+    carts += [(50, None, None), (51, [], []), (52, [(999, 1), (None, 1)], None)]
+    expected = {}
+    for cart, current, past in carts:
+        owned = {i for i, _ in current or ()} | {i for i, in past or ()}
+        known = [products[i][2] or [0] * 6 for i in owned if i in products]
+        ranked = sorted((-round(max(sum(map(float.__mul__, map(float, a), map(float, v or [0] * 6))) for a in known), 9), i)
+                        for i, (_, stock, v) in products.items() if known and i not in owned and stock)
+        names = {}
+        for score, i in ranked:
+            names.setdefault(products[i][0], (cart, i, -score))
+        expected |= {(cart, i): score for cart, i, score in list(names.values())[:10]}
+    table = spark.createDataFrame(carts, "cart_id long, current_cart array<struct<product_id long, quantity int>>, "
+                                         "purchases array<struct<product_id long>>")
+    got = {(r.cart_id, r.product_id): r.score for r in cart_recommendations(table, catalog, vectors).collect()}
+    assert got == pytest.approx(expected)
+
+
+def test_common_terms_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "POSTINGS", 5)
+    rows = [(i, "everywhere", .5) for i in range(60)] + [(i, f"term {i % 7}", i / 60) for i in range(60)]
+    left = spark.createDataFrame(rows, "a long, term string, weight double")
+    right = left.withColumnRenamed("a", "b")
+    got = {(r.a, r.b): r.sim for r in vectors.pair_similarity(left, right, "a", "b").collect()}
+    assert got == pytest.approx({(a, b): .25 + (a * b / 3600 if a % 7 == b % 7 else 0) for a in range(60) for b in range(60)})
+    dealt, _ = vectors.deal_postings(left.withColumnRenamed("a", "id"), left.withColumnRenamed("a", "id"))
+    tasks = dealt.where("term = 'everywhere'").groupBy("left_part", "right_part").count().collect()
+    assert len(tasks) == 144 and max(r["count"] for r in tasks) <= 15
+
+
+def test_similar_products_equal_brute_force(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    model = jobs.model_of(spark, folder)
+    known = {r.product_id: r.vec for r in model.dense_vectors.collect()}
+    ids = [r.product_id for r in model.train_products.collect()]
+    expected = {}
+    for a in ids:
+        cosines = sorted((-round(sum(x * y for x, y in zip(known.get(a, ()), known.get(b, ()))), 9), b) for b in ids if b != a)
+        expected |= {(a, rank): (b, -cosine) for rank, (cosine, b) in enumerate(cosines[:5], 1)}
+    got = {(r.seed_id, r.rank): (r.product_id, r.similarity) for r in jobs.similar_products(spark, folder).collect()}
+    assert got == expected
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

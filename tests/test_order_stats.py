@@ -2,8 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from cartwise.operators.log import split_bounds
-from cartwise.operators.order_stats import kth_smallest_long
+from cartwise.operators.order_stats import global_positions, kth_smallest_long
 
 
 def test_kth_matches_sorting(spark):
@@ -27,3 +29,12 @@ def test_split_cut_is_the_floor_of_80_percent(spark):
     ordered = sorted(rows, key=lambda r: (r[1], r[0]))
     cut = ordered[799]
     assert (b.n_rows, b.n_train, b.last_id) == (1000, 800, cut[0])
+
+
+def test_positions_count_on_over_ranges(spark):
+    rows = spark.range(1000).withColumn("score", F.col("id") % 7).repartition(5)
+    order = [F.col("score").desc(), F.col("id").asc()]
+    got = global_positions(rows, order, "place")
+    assert {r.id: r.place for r in got.collect()} == {
+        i: place for place, i in enumerate(sorted(range(1000), key=lambda i: (-(i % 7), i)), 1)}
+    assert global_positions(rows.limit(0), order, "place").count() == 0

@@ -1,4 +1,7 @@
-"""Physical plans: no Python evaluation, filters and column pruning reach the scans."""
+"""Physical plans: filters and column pruning reach the scans, and results are read without Python.
+
+Searches over blocks of vectors run in Python; their results are saved before a plan reads them.
+"""
 
 import os
 

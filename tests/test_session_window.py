@@ -1,11 +1,15 @@
 """The bucketed 24-hour session equals a direct range filter, edges included."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from cartwise.functions.scores import live_action_score
-from cartwise.operators.recommend import recent_session_scores
+from cartwise.operators.log import distinct_log
+from cartwise.operators.recommend import events_near, recent_session_scores
+from cartwise.sources import stores
+from cartwise.sources.tables import Tables
 
 
 def test_bucketed_window_equals_range_filter(spark):
@@ -31,3 +35,18 @@ def test_bucketed_window_equals_range_filter(spark):
              .agg(F.sum(live_action_score("action")).cast("bigint").alias("s")))
     assert got == sorted(tuple(r) for r in brute.collect())
     assert {r[0] for r in got} == {1, 2}
+
+
+def test_only_the_days_in_question_are_read(spark, data_root, tmp_path):
+    tables = Tables(spark, os.path.join(data_root, "sf0.01"))
+    stores.write_partitioned_log(tables.interactions, str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    last = tables.requests.agg(F.max("as_of")).first()[0]
+    late = tables.requests.where(F.col("as_of") >= F.lit(last) - F.expr("INTERVAL 20 DAYS"))
+    near = events_near(log, late, 24)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert near.select("event_date").distinct().count() <= 22 < log.select("event_date").distinct().count()
+    scores = [sorted(map(tuple, recent_session_scores(late, rows).collect()))
+              for rows in (log, distinct_log(tables.interactions))]
+    assert scores[0] == scores[1] and scores[0]
