@@ -22,7 +22,6 @@ SERVING_CONTENT_WEIGHTS = (0.4, 0.6)
 # Offline blends used for the feature table.
 OFFLINE_SESSION_WEIGHTS = (0.5, 0.5)
 OFFLINE_CONTENT_WEIGHTS = (0.6, 0.4)
-OFFLINE_PLACEHOLDER_CONTENT = 0.5
 
 # Actions that count as strong engagement for ground truth (score >= 3).
 RELEVANT_ACTIONS = ("add_to_cart", "purchase")

@@ -32,6 +32,7 @@ from cartwise.operators.ranking import MAX_ITEMS, diversify
 DEFAULT_ITEMS = 10
 PURCHASE = "purchase"
 SESSION_HOURS = 24
+DATE_PARTS = 8
 LIST_COLUMNS = ["request_id", "rank", "product_id", "name", "category", "score_final"]
 
 
@@ -101,10 +102,15 @@ def request_dates(requests: DataFrame) -> DataFrame:
 
 
 def eligible_candidates(typed: DataFrame, catalog: DataFrame, purchases: DataFrame) -> DataFrame:
-    """(request_id, product_id) pairs a valid request may be recommended."""
+    """(request_id, product_id) pairs a valid request may be recommended.
+
+    Many requests share a date, so those of one are dealt over ``DATE_PARTS`` tasks.
+    """
     r = typed.withColumn("as_of_date", utc_date(F.col("as_of")))
-    cands = candidates_by_date(catalog, request_dates(r))
-    pairs = r.select("request_id", "user_id", "user_type", "as_of_date").join(cands, "as_of_date")
+    cands = candidates_by_date(catalog, request_dates(r)).withColumn(
+        "_part", F.explode(F.array(*[F.lit(part).cast("long") for part in range(DATE_PARTS)])))
+    r = r.withColumn("_part", F.pmod(F.xxhash64("request_id"), F.lit(DATE_PARTS)))
+    pairs = r.select("request_id", "user_id", "user_type", "as_of_date", "_part").join(cands, ["as_of_date", "_part"])
     bought = purchases.select("user_id", "product_id", F.lit(True).alias("_b"))
     pairs = pairs.join(bought, ["user_id", "product_id"], "left")
     return pairs.where(~((F.col("user_type") == 3) & F.col("_b").isNotNull())).select(

@@ -145,11 +145,6 @@ class Model:
     def centroids_long(self) -> DataFrame:
         return self._keep("centroids_long", vectors.user_centroids(self.purchases, self.content_vectors))
 
-    @cached_property
-    def content(self) -> DataFrame:
-        """Non-zero content scores of every train buyer and catalog product."""
-        return self._keep("content", vectors.content_pairs(self.centroids_long, self.content_vectors))
-
     @cached_property
     def centroids(self) -> DataFrame:
         """Each train buyer's mean product vector as an array."""
