@@ -22,7 +22,7 @@ from cartwise.plans.recommending import (buyer_shortlist, recommend_all, recomme
 from cartwise.session import job_folder
 from cartwise.sources import csv_io, posts, stores
 from cartwise.sources.tables import Tables
-from cartwise.streaming import activity, ingest, request_stream
+from cartwise.streaming import activity, history, ingest, request_stream
 
 
 def model_of(spark: SparkSession, folder: str, with_rules: bool = False) -> Model:
@@ -335,8 +335,9 @@ def stream_recommend_requests(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     m = model_of(spark, folder, with_rules=True)
     out = job_folder(spark, "request_stream", folder)
-    request_stream.run_request_stream(spark, f"{folder.rstrip('/')}/requests.parquet", t.interactions,
-                                      t.shoppers, t.products, m, out)
+    history.run_history_stream(spark, f"{folder.rstrip('/')}/interactions.parquet", f"{out}/history")
+    request_stream.run_request_stream(spark, f"{folder.rstrip('/')}/requests.parquet",
+                                      history.read_history(spark, f"{out}/history"), t.shoppers, t.products, m, out)
     return request_stream.served(spark, out)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.dates import season_of, utc_date, utc_hour
 from cartwise.plans import jobs
-from cartwise.plans.serving import live_typed_requests, purchases_by_request, serve
+from cartwise.plans.history import bought_until, first_purchases
+from cartwise.plans.serving import live_typed_requests, serve
 from cartwise.sources import posts, stores
 from cartwise.sources.tables import Tables
 
@@ -44,7 +45,7 @@ def test_purchases_after_the_request_do_not_count(spark):
         cast(null as string) season, cast(null as int) force_user_type, cast(null as string) health_profile, as_of
         from values (1, timestamp'2023-12-31 05:00:00Z'), (2, timestamp'2024-01-02 06:00:00Z'),
         (3, timestamp'2024-04-03 07:00:00Z') as t(id, as_of)""")
-    bought = purchases_by_request(requests, log)
+    bought = bought_until(requests, first_purchases(log))
     assert sorted(map(tuple, bought.collect())) == [(2, 10), (3, 10), (3, 11)]
     nobody = spark.createDataFrame([], "id long, user_id long, health_profile string, raw_profile string")
     typed = live_typed_requests(requests, bought, nobody, nobody).orderBy("request_id")
