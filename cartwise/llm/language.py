@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 CHUNK = 20_000
+#: Characters that are split into words at once.
+SLICE = 2_000_000
 RESCALED = 16
 #: Bytes that stand in words: ASCII letters and all of longer UTF-8 characters.
 TO_WORDS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -166,6 +168,11 @@ class LanguageModel:
 
     def posteriors(self, texts: list[str]) -> np.ndarray:
         """Text by language: the probability of each language given the text."""
+        slices = np.cumsum([len(text) for text in texts]) // SLICE
+        edges = [0, *np.flatnonzero(np.diff(slices)) + 1, len(texts)]
+        return np.concatenate([self.slice_posteriors(texts[start:end]) for start, end in zip(edges, edges[1:])])
+
+    def slice_posteriors(self, texts: list[str]) -> np.ndarray:
         words = [words_of(text) for text in texts]
         self.learn_words(set().union(*words))
         sums = np.array([self.prior + self.scores[np.fromiter(map(self.known.__getitem__, own), int, len(own))].sum(axis=0)
@@ -199,7 +206,7 @@ def learn_languages(labelled: DataFrame, ranks: bytes) -> tuple[list[str], np.nd
             for lang, text in zip(batch["lang"], batch["text"]):
                 words.setdefault(lang, Counter()).update(words_of(text))
                 documents[lang] += 1
-                if len(words[lang]) > CACHED_WORDS // 2:
+                if len(words[lang]) > CACHED_WORDS // 3:
                     settle(lang)
         for lang in list(words):
             settle(lang)

@@ -21,6 +21,8 @@ from cartwise.llm.vector_blocks import search_all, usable_vectors
 from cartwise.session import work_root
 
 LEAF = 128
+#: Squared distances that differ by less than this share of the largest are ties.
+TIE = 1e-12
 
 
 class VantageTree:
@@ -40,9 +42,11 @@ class VantageTree:
 class Nearest:
     """The ``k`` nearest rows found so far for each query."""
 
-    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int, relaxed: float):
+    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int, relaxed: float,
+                 longest: float):
         self.queries, self.query_ids, self.ids, self.relaxed = queries, query_ids, ids, relaxed
         self.squares = (queries ** 2).sum(axis=1)
+        self.tie = TIE * (self.squares.max() + longest ** 2)
         self.distance, self.row = np.full((len(queries), k), np.inf), np.full((len(queries), k), -1)
 
     def search(self, tree: VantageTree, active: np.ndarray) -> None:
@@ -60,11 +64,11 @@ class Nearest:
 
     def compare(self, leaf: VantageTree, active: np.ndarray) -> None:
         squares = self.squares[active, None] + (leaf.points ** 2).sum(axis=1) - 2 * self.queries[active] @ leaf.points.T
-        distance = np.sqrt(np.maximum(squares, 0))
+        distance = np.sqrt(np.maximum(np.round(squares / self.tie), 0) * self.tie)
         distance[self.query_ids[active, None] == self.ids[leaf.rows]] = np.inf
         distance = np.hstack([self.distance[active], distance])
         row = np.hstack([self.row[active], np.broadcast_to(leaf.rows, (len(active), len(leaf.rows)))])
-        best = np.argpartition(distance, self.distance.shape[1] - 1, axis=1)[:, :self.distance.shape[1]]
+        best = np.lexsort((self.ids[row], distance), axis=1)[:, :self.distance.shape[1]]
         self.distance[active] = np.take_along_axis(distance, best, axis=1)
         self.row[active] = np.take_along_axis(row, best, axis=1)
 
@@ -73,7 +77,8 @@ def tree_search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, que
                 relaxed: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     squares = (vectors ** 2).sum(axis=1)
     points = np.column_stack([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))])
-    nearest = Nearest(np.column_stack([queries, np.zeros(len(queries))]), query_ids, ids, k, relaxed)
+    nearest = Nearest(np.column_stack([queries, np.zeros(len(queries))]), query_ids, ids, k, relaxed,
+                      np.sqrt(squares.max()))
     nearest.search(VantageTree(points, np.arange(len(ids)), np.random.default_rng(1)), np.arange(len(queries)))
     query, place = np.nonzero(np.isfinite(nearest.distance))
     row = nearest.row[query, place]

@@ -35,11 +35,14 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 def search_all(vectors: DataFrame, is_query: Column, k: int, search: Search, score_type: str) -> DataFrame:
     """Each query's ``k`` highest scores: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    ``vectors`` comes from ``usable_vectors``.  All vectors must have the same
-    number of components; those that are shorter than the longest take no part.
+    ``vectors`` comes from ``usable_vectors``.  Vectors whose number of components isn't the most
+    common one (the greatest of several) take no part.  Without vectors or queries
+    there are no rows.
     """
     vectors = vectors.checkpoint()
-    rows, queries, width = vectors.agg(F.count(F.lit(1)), F.count_if(is_query), F.max(F.size("embedding"))).first()
+    width = F.size("embedding").alias("width")
+    sizes = vectors.groupBy(width).agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_query).alias("queries"))
+    rows, queries, width = sizes.orderBy(F.desc("rows"), F.desc("width")).select("rows", "queries", "width").first() or (0, 0, 0)
     if not queries:
         return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, vec_id long, score {score_type}")
     blocks, query_blocks = -(-rows // BLOCK), -(-queries // BLOCK)
