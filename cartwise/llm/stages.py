@@ -37,8 +37,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the target mix asks for."""
-    mixed = mixing.mix_documents(docs, labelled_documents(spark, sf_dir), MIX, KEPT_WHOLE).where("copies > 0")
-    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    mixed = mixing.mix_documents(docs, labelled_documents(spark, sf_dir), MIX, KEPT_WHOLE)
+    # A filter on ``copies`` would be moved before the scan's projections and work out the rate again for each use.
+    taken = F.explode_outer(F.array_repeat(F.lit(1), F.col("copies")))
+    return mixed.withColumn("_taken", taken).where("_taken is not null").select(docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
