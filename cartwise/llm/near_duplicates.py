@@ -12,9 +12,10 @@ Long posting lists are never paired out:
 1. Every member of a list is compared with the list's first member only.  Nearly
    all copies of one text are connected after that.
 2. Merging skips what is connected.  Sets that share a list but are still apart,
-   such as short texts with the same boilerplate, are posted again under a narrow
-   signature that less similar sets rarely agree in.  Members of those lists are
-   compared across components.
+   such as texts with the same boilerplate, are posted again under their rarest
+   shingles.  The first shingle that two similar sets share, in an order from rare to
+   common, comes early in both, and enough shingles follow it.  Sets with the same
+   boilerplate and too much text of their own fail that, so they are never paired.
 
 Both steps count the agreeing coordinates and confirm links on the full sets.
 """
@@ -34,13 +35,19 @@ from cartwise.session import work_root
 
 SHINGLE_WORDS = 5
 #: Coordinates and the minimum hashes in each.
-WIDE, NARROW = (32, 3), (150, 8)
+SIGNATURE = (32, 3)
 MATCHES = 2
-PREFIX = WIDE[0] - MATCHES + 1
+PREFIX = SIGNATURE[0] - MATCHES + 1
 ROWS_AT_ONCE = 512
+#: Counters that shingles share by hash to tell rare from common ones.  Any counts give
+#: the same links; a power of two.
+COUNTERS = 1 << 18
+#: Set sizes are told apart in this many steps for each doubling.
+SIZE_STEPS = 8
+POSTS_AT_ONCE = 200_000
 _random = np.random.default_rng(7)
-_factors = _random.integers(0, 2**63, NARROW[0] * NARROW[1], dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_places = _random.integers(0, 2**63, max(SHINGLE_WORDS, NARROW[1]), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_factors = _random.integers(0, 2**63, SIGNATURE[0] * SIGNATURE[1], dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_places = _random.integers(0, 2**63, max(SHINGLE_WORDS, SIGNATURE[1]), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -55,15 +62,14 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(mix(runs))
 
 
-def signature(members: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+def signature(members: np.ndarray) -> np.ndarray:
     """The set's coordinates as signed 64-bit values; no two coordinates share values."""
-    coordinates, minima = shape
-    factors = _factors[:coordinates * minima]
-    least = np.full(len(factors), 2**64 - 1, np.uint64)
+    coordinates, minima = SIGNATURE
+    least = np.full(len(_factors), 2**64 - 1, np.uint64)
     for at in range(0, len(members), ROWS_AT_ONCE):
-        hashed = members[at:at + ROWS_AT_ONCE, None] * factors
+        hashed = members[at:at + ROWS_AT_ONCE, None] * _factors
         np.minimum(least, (hashed ^ (hashed >> np.uint64(32))).min(axis=0), out=least)
-    sums = (least.reshape(shape) * _places[:minima]).sum(axis=1, dtype=np.uint64)
+    sums = (least.reshape(SIGNATURE) * _places[:minima]).sum(axis=1, dtype=np.uint64)
     return mix(sums + np.arange(coordinates, dtype=np.uint64)).view(np.int64)
 
 
@@ -72,7 +78,7 @@ def _fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sets = [shingles(text) for text in batch.pop("text")]
         batch["n_shingles"] = [len(s) for s in sets]
         batch["set_key"] = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-        batch["signature"] = [signature(s, WIDE) if len(s) else None for s in sets]
+        batch["signature"] = [signature(s) if len(s) else None for s in sets]
         yield batch
 
 
@@ -82,10 +88,59 @@ def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch
 
 
-def _narrow_posts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = np.zeros(COUNTERS, np.int64)
     for batch in batches:
-        values = [signature(np.asarray(members).view(np.uint64), NARROW) for members in batch["members"]]
-        yield pd.DataFrame({"set_id": batch["set_id"].repeat(NARROW[0]).to_numpy(), "value": np.concatenate(values)})
+        if len(batch):
+            counts += np.bincount(np.concatenate(batch["members"].to_list()) & (COUNTERS - 1), minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pd.DataFrame({"counter": used, "n": counts[used]})
+
+
+def rare_posts(members: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
+    """Posts of one set, as columns ``value``, ``size_step``, ``smaller``, ``size`` and ``rest``.
+
+    ``rest`` is the number of shingles from the posted one on, from rare to common.
+    Two sets of ``a`` and ``b`` shingles are similar enough if they share at least
+    ``percent * (a + b) / (100 + percent)``, so that many must be left in both.  A set
+    is posted once as the smaller of a pair, under its own size, and as the larger one
+    under every size that its partner can have.
+    """
+    size = len(members)
+    least = -(-percent * size // 100)
+    rest = np.arange(size, least - 1, -1)
+    order = np.lexsort((members, frequency[members & (COUNTERS - 1)]))[:len(rest)]
+    values = members[order]
+    own = (100 + percent) * rest >= 2 * percent * size
+    most = np.minimum(size, (100 + percent) * rest // percent - size)
+    first, last = (np.floor(np.log2(np.maximum(n, 1)) * SIZE_STEPS).astype(np.int64) for n in (least, most))
+    steps = np.maximum(0, last - first + 1)
+    at = np.repeat(np.arange(len(rest)), steps)
+    step = first + np.arange(len(at)) - np.repeat(np.cumsum(steps) - steps, steps)
+    own_step = int(np.floor(np.log2(size) * SIZE_STEPS))
+    return np.concatenate([
+        np.stack([values[own], np.full(own.sum(), own_step), np.ones(own.sum(), np.int64),
+                  np.full(own.sum(), size), rest[own]]),
+        np.stack([values[at], step, np.zeros(len(at), np.int64), np.full(len(at), size), rest[at]])], axis=1)
+
+
+def _post_rare(frequency: np.ndarray, percent: int):
+    names = ["set_id", "component", "value", "size_step", "smaller", "size", "rest"]
+
+    def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, n = [], 0
+        for batch in batches:
+            for set_id, component, members in zip(batch["set_id"], batch["component"], batch["members"]):
+                posts = rare_posts(np.asarray(members), frequency, percent)
+                held.append(np.concatenate([np.full((1, posts.shape[1]), set_id), np.full((1, posts.shape[1]), component), posts]))
+                n += posts.shape[1]
+                if n > POSTS_AT_ONCE:
+                    yield pd.DataFrame(dict(zip(names, np.concatenate(held, axis=1))))
+                    held, n = [], 0
+        if held:
+            yield pd.DataFrame(dict(zip(names, np.concatenate(held, axis=1))))
+
+    return post
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -166,23 +221,26 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.col("set_id").alias("a"), F.col("first").alias("b")).distinct()).checkpoint()
     found = components(links)
 
-    def still_apart(posts: DataFrame) -> DataFrame:
-        """Posts of the lists that reach into several components."""
-        placed = (posts.join(found, posts["set_id"] == found["node"], "left")
-                  .select("value", "set_id", F.coalesce("component", "set_id").alias("component")))
-        apart = (placed.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                 .where("x <> y").select("value"))
-        return placed.join(apart, "value")
-
-    again = full.join(still_apart(posts.select("value", "set_id")).select("set_id").distinct(), "set_id")
-    narrow = still_apart(again.select("set_id", "members").mapInPandas(
-        _narrow_posts, "set_id long, value long").checkpoint()).checkpoint()
-    parts = narrow.select("value", "component").distinct()
-    sides = parts.withColumnRenamed("component", "ca").join(
-        parts.withColumnRenamed("component", "cb"), "value").where("ca < cb")
-    across = (sides.join(narrow.select("value", F.col("component").alias("ca"), F.col("set_id").alias("a")), ["value", "ca"])
-              .join(narrow.select("value", F.col("component").alias("cb"), F.col("set_id").alias("b")), ["value", "cb"])
-              .select("a", "b").distinct())
+    placed = (posts.join(found, posts["set_id"] == found["node"], "left")
+              .select("value", "set_id", F.coalesce("component", "set_id").alias("component")))
+    apart = (placed.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+             .where("x <> y").select("value"))
+    again = full.select("set_id", "members").join(placed.join(apart, "value").select("set_id", "component").distinct(), "set_id")
+
+    # At most COUNTERS rows, whatever the size of the corpus.
+    counted = (full.select("members").mapInPandas(_count_shingles, "counter long, n long")
+               .groupBy("counter").agg(F.sum("n").alias("n")).toPandas())
+    frequency = np.zeros(COUNTERS, np.int64)
+    frequency[counted["counter"].to_numpy(int)] = counted["n"]
+    rare = again.mapInPandas(_post_rare(frequency, percent), "set_id long, component long, value long, size_step int, "
+                                                             "smaller int, size int, rest int").checkpoint()
+    lists = rare.groupBy("value", "size_step").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.min("smaller").alias("s"), F.max("smaller").alias("t"))
+    rare = rare.join(lists.where("x <> y and s <> t").select("value", "size_step"), ["value", "size_step"])
+    needed = f"{100 + percent} * least(a.rest, b.rest) >= {percent} * (a.size + b.size)"
+    across = (rare.where("smaller = 1").alias("a").join(rare.where("smaller = 0").alias("b"), ["value", "size_step"])
+              .where("a.component <> b.component and (a.size, a.set_id) < (b.size, b.set_id)").where(needed)
+              .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
     more = confirmed(across).checkpoint()
     if not more.isEmpty():
         found = components(links.unionByName(more))
