@@ -16,6 +16,8 @@ Long posting lists are never paired out:
    shingles.  The first shingle that two similar sets share, in an order from rare to
    common, comes early in both, and enough shingles follow it.  Sets with the same
    boilerplate and too much text of their own fail that, so they are never paired.
+   The member of each list with the least text of its own is compared with all others
+   first, and then the members that are still apart.
 
 Both steps count the agreeing coordinates and confirm links on the full sets.
 """
@@ -209,7 +211,7 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     full = (texts.join(posted, same).select("set_id", "signature", "text").mapInPandas(
         _full_sets, "set_id long, signature array<long>, members array<long>").dropDuplicates(["set_id"]).checkpoint())
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
         one = full.select(F.col("set_id").alias("a"), F.col("signature").alias("sa"), F.col("members").alias("ma"))
         two = full.select(F.col("set_id").alias("b"), F.col("signature").alias("sb"), F.col("members").alias("mb"))
         agree = F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda same: same))
@@ -218,30 +220,48 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                 .where(100 * shared >= percent * (F.size("ma") + F.size("mb") - shared)).select("a", "b"))
 
     links = confirmed(posts.where("set_id <> first").select(
-        F.col("set_id").alias("a"), F.col("first").alias("b")).distinct()).checkpoint()
+        F.col("set_id").alias("a"), F.col("first").alias("b")).distinct(), full).checkpoint()
     found = components(links)
 
     placed = (posts.join(found, posts["set_id"] == found["node"], "left")
               .select("value", "set_id", F.coalesce("component", "set_id").alias("component")))
     apart = (placed.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x <> y").select("value"))
-    again = full.select("set_id", "members").join(placed.join(apart, "value").select("set_id", "component").distinct(), "set_id")
+    again = full.join(placed.join(apart, "value").select("set_id", "component").distinct(), "set_id").checkpoint()
 
     # At most COUNTERS rows, whatever the size of the corpus.
     counted = (full.select("members").mapInPandas(_count_shingles, "counter long, n long")
                .groupBy("counter").agg(F.sum("n").alias("n")).toPandas())
     frequency = np.zeros(COUNTERS, np.int64)
     frequency[counted["counter"].to_numpy(int)] = counted["n"]
-    rare = again.mapInPandas(_post_rare(frequency, percent), "set_id long, component long, value long, size_step int, "
+    rare = again.select("set_id", "component", "members").mapInPandas(_post_rare(frequency, percent), "set_id long, component long, value long, size_step int, "
                                                              "smaller int, size int, rest int").checkpoint()
     lists = rare.groupBy("value", "size_step").agg(
         F.min("component").alias("x"), F.max("component").alias("y"), F.min("smaller").alias("s"), F.max("smaller").alias("t"))
-    rare = rare.join(lists.where("x <> y and s <> t").select("value", "size_step"), ["value", "size_step"])
-    needed = f"{100 + percent} * least(a.rest, b.rest) >= {percent} * (a.size + b.size)"
-    across = (rare.where("smaller = 1").alias("a").join(rare.where("smaller = 0").alias("b"), ["value", "size_step"])
-              .where("a.component <> b.component and (a.size, a.set_id) < (b.size, b.set_id)").where(needed)
-              .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
-    more = confirmed(across).checkpoint()
+    rare = rare.join(lists.where("x <> y and s <> t").select("value", "size_step"), ["value", "size_step"]).checkpoint()
+    similar_enough = ("(a.size, a.set_id) < (b.size, b.set_id) and "
+                      f"{100 + percent} * least(a.rest, b.rest) >= {percent} * (a.size + b.size)")
+
+    def across(some: DataFrame, others: DataFrame, condition: str) -> DataFrame:
+        """Pairs from one list and different components."""
+        return (some.alias("a").join(others.alias("b"), ["value", "size_step"])
+                .where("a.component <> b.component").where(condition)
+                .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
+
+    leaders = rare.groupBy("value", "size_step").agg(
+        F.min(F.struct(F.expr("size - rest"), "set_id", "component")).alias("leader")).select(
+        "value", "size_step", "leader.*")
+    led = confirmed(across(leaders, rare, "true"), again).checkpoint()
+    of = again.select("set_id", "component")
+    joined = components(led.join(of.toDF("a", "ca"), "a").join(of.toDF("b", "cb"), "b").select(
+        F.col("ca").alias("a"), F.col("cb").alias("b"))).withColumnRenamed("component", "now")
+
+    def renamed(posts: DataFrame) -> DataFrame:
+        return posts.join(joined, posts["component"] == joined["node"], "left").withColumn(
+            "component", F.coalesce("now", "component")).drop("node", "now")
+
+    more = led.unionByName(confirmed(across(
+        renamed(rare.where("smaller = 1")), renamed(rare.where("smaller = 0")), similar_enough), again)).checkpoint()
     if not more.isEmpty():
         found = components(links.unionByName(more))
 
