@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from cartwise.operators import pairs, recommend, vectors
@@ -35,6 +36,12 @@ def test_eligible_candidates(spark):
     assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_best_by_name_looks_deeper_where_names_repeat():
+    order = np.array([[9, 8, 7, 6, 5, -1], [1, 2, 3, 4, 5, 6], [-1, -1, -1, 3, -1, -1]])
+    row, column = pairs.best_by_name(order, np.array([0, 0, 0, 0, 1, 2]), np.array([2, 2, 2]))
+    assert set(zip(row, column)) == {(0, 0), (0, 4), (1, 5), (1, 4), (2, 3)}
+
+
 def test_dot_products(spark):
     left = spark.createDataFrame([(i, None if i == 3 else [i / 10, 0., 1.]) for i in range(9)], "a long, vec array<double>")
     right = spark.createDataFrame([(i, None if i == 5 else [1., 1., i / 9]) for i in range(7)], "b long, vec array<double>")
