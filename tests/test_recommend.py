@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwise.functions.scores import clip01, context_score
-from cartwise.operators import recommend
+from cartwise.operators import buyer_search, recommend
 from cartwise.operators.features import lookup_context
 from cartwise.operators.ranking import diversify
 from cartwise.plans import jobs
@@ -39,6 +39,21 @@ def test_browser_pruning_is_exact(spark, data_root, folder):
     assert _lists(pruned) == _lists(full)
 
 
+def test_browser_blocks_are_exact(spark, data_root, monkeypatch):
+    """Only the best products of a session leave their block, and the lists stay the same."""
+    monkeypatch.setattr(buyer_search, "PRODUCTS", 5)
+    monkeypatch.setattr(buyer_search, "REQUESTS", 30)
+    path = os.path.join(data_root, "odd")
+    m = jobs.model_of(spark, path, with_rules=True)
+    ctx, cands = request_context(Tables(spark, path).requests.withColumn("force_user_type", F.lit(2)), m)
+    args = (ctx, cands, m.hour_affinity, m.season_affinity, m.forbidden, m.session_shares)
+    assert _lists(recommend.session_recommendations(*args, m.searchable)) == _lists(exhaustive_session_lists(*args))
+    reqs = recommend.blended(ctx, (0.4, 0.6)).withColumn("n_items", F.lit(1))
+    found = buyer_search.session_shortlist(reqs, m.searchable, m.session_shares, "user_id", m.hour_affinity, m.season_affinity)
+    blocks = found.join(m.searchable, "product_id").groupBy("request_id", "block").count()
+    assert blocks.agg(F.max("count")).first()[0] == 1
+
+
 def test_list_laws(spark, data_root):
     path = os.path.join(data_root, "sf0.01")
     t = Tables(spark, path)
