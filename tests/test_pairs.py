@@ -36,6 +36,13 @@ def test_eligible_candidates(spark):
     assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_best_by_name_ends_once_a_category_is_full():
+    order = np.array([[9, 8, 7, 6, 5, 4], [1, 2, 3, 4, 5, 6]])
+    unrivalled = np.array([True, False, False, True, True, False])
+    row, column = pairs.best_by_name(order, np.arange(6), np.array([6, 6]), unrivalled, cap=2)
+    assert sorted(zip(row, column)) == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 3), (1, 4), (1, 5)]
+
+
 def test_best_by_name_looks_deeper_where_names_repeat():
     order = np.array([[9, 8, 7, 6, 5, -1], [1, 2, 3, 4, 5, 6], [-1, -1, -1, 3, -1, -1]])
     row, column = pairs.best_by_name(order, np.array([0, 0, 0, 0, 1, 2]), np.array([2, 2, 2]))
