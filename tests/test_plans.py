@@ -29,3 +29,8 @@ def test_scans_prune_and_push_down(spark, data_root):
     plan = _plan(jobs.purchase_history(spark, folder))
     assert "EqualTo(action,purchase)" in plan
     assert "ingredients" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_reading_the_log_holds_no_rows(spark, data_root):
+    plan = _plan(jobs.timed_interaction_log(spark, os.path.join(data_root, "sf0.001")))
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
