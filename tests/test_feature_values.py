@@ -26,6 +26,11 @@ def features(spark, model, tmp_path_factory):
     return {r.id: r for r in spark.read.parquet(path).collect()}
 
 
+def test_features_read_the_written_log_only(model):
+    files = offline.feature_table(model).inputFiles()
+    assert files and not set(files) & set(model.interactions.inputFiles())
+
+
 def test_feature_rows(model, features):
     log = model.split.labelled.collect()
     assert set(features) == {r.id for r in log}
