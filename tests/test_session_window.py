@@ -37,6 +37,22 @@ def test_bucketed_window_equals_range_filter(spark):
     assert {r[0] for r in got} == {1, 2}
 
 
+def test_requests_of_a_busy_account_are_dealt_out(spark):
+    as_of = dt.datetime(2025, 4, 2, 10, 0, 0)
+    # made-up events and requests of one account that many people share; one product is unknown
+    log = spark.createDataFrame(
+        [(i, 7, i % 40 or None, as_of - dt.timedelta(minutes=20 * i), "purchase" if i % 3 else "view") for i in range(200)],
+        "id long, user_id long, product_id long, timestamp timestamp, action string")
+    requests = spark.createDataFrame([(i, 7, as_of - dt.timedelta(minutes=i)) for i in range(300)],
+                                     "request_id long, user_id long, as_of timestamp")
+    rows = recent_session_scores(requests, log).withColumn("task", F.spark_partition_id()).collect()
+    brute = (requests.join(log, "user_id")
+             .where((F.col("timestamp") >= F.col("as_of") - F.expr("INTERVAL 24 HOURS")) & (F.col("timestamp") <= F.col("as_of")))
+             .groupBy("request_id", "product_id").agg(F.sum(live_action_score("action")).alias("s")))
+    assert {(r.request_id, r.product_id, r.session_score) for r in rows} == {tuple(r) for r in brute.collect()}
+    assert len(rows) == brute.count() and len({r.task for r in rows}) > 4
+
+
 def test_only_the_days_in_question_are_read(spark, data_root, tmp_path):
     tables = Tables(spark, os.path.join(data_root, "sf0.01"))
     stores.write_partitioned_log(tables.interactions, str(tmp_path / "log"))
