@@ -184,6 +184,18 @@ def test_suffix_tree_is_a_distribution(spark, docs, none):
     assert suffix_model.score_texts(none, F.lit(False)).count() == 0
 
 
+def test_rare_contexts_count_wherever_they_are_held(spark, docs, monkeypatch):
+    def scores():
+        got = suffix_model.score_texts(docs, F.col("doc_id") % 2 == 0).collect()
+        return sorted((order(r.doc_id), r.base_score, r.score) for r in got)
+
+    whole = scores()  # few texts, so every context is frequent
+    for rarest, held_runs in [(0.01, 100), (2.0, 0), (2.0, 10**6)]:
+        monkeypatch.setattr(suffix_model, "RAREST", rarest)
+        monkeypatch.setattr(suffix_model, "HELD_RUNS", held_runs)
+        assert np.allclose(scores(), whole, rtol=1e-5)
+
+
 def test_mixing_meets_its_targets(spark, none):
     rows = [(i, "spam " * 5 + f"w{i}" if i % 2 else "calm " * 5 + f"w{i}", "bad" if i % 2 else "good") for i in range(200)]
     docs = spark.createDataFrame([*rows, (None, None, None)], "doc_id long, text string, domain string")
