@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 
+from cartwise.operators import log
 from cartwise.sources import csv_io
 from cartwise.streaming import activity, history
 
@@ -35,3 +36,13 @@ def test_csv_is_written_in_files_of_limited_length(spark, tmp_path, monkeypatch)
     csv_io.write_csv(rows, f"{tmp_path}/csv")
     assert len(glob.glob(f"{tmp_path}/csv/*.csv")) == 4
     assert sorted(csv_io.read_csv(spark, f"{tmp_path}/csv", rows.schema).collect()) == sorted(rows.collect())
+
+
+def test_large_logs_are_dealt_out_over_more_tasks(spark, monkeypatch):
+    # made-up log with a repeated row
+    rows = [(i % 99, dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)) for i in range(100)]
+    table = spark.createDataFrame(rows, "id long, timestamp timestamp")
+    assert log.tasks_for(table) is None
+    monkeypatch.setattr(log, "TASK_ROWS", 5)
+    clean = log.timed_log(table, ["id", "timestamp"], log.tasks_for(table))
+    assert clean.rdd.getNumPartitions() == 20 and clean.count() == 99
